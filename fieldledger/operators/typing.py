@@ -278,6 +278,10 @@ def infer_types(df: DataFrame, overrides: dict[str, str] | None = None, null_tok
                 kinds[c] = "date"
             else:
                 kinds[c] = "string"
+    if exclude_codes:
+        for c in df.columns:
+            if is_code_name(c) and _is_text(df, c) and c not in overrides:
+                kinds[c] = "string"
     kinds.update(overrides)
     cols = []
     for c in df.columns:
