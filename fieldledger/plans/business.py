@@ -313,3 +313,19 @@ SELECT DISTINCT * EXCLUDE (_latest) FROM (
   FROM sob_units
 ) WHERE file_date = _latest
 """
+
+
+def export_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The business summary saved as a headed CSV folder; returns the rows as written."""
+    from fieldledger.sources.storage import export_table
+
+    return export_table(business_summary_report(spark, root), new_output_dir(spark, "business_summary_csv"), "csv")
+
+# Reference SQL for running totals per crop year and crop.
+BUSINESS_TOTALS_SQL = """
+SELECT commodity_year, commodity_code, count(*) AS rows,
+  CAST(coalesce(sum(liability_amount), 0) AS DECIMAL(20,4)) AS liabilities,
+  CAST(coalesce(sum(total_premium_amount), 0) AS DECIMAL(20,4)) AS total_prem,
+  CAST(coalesce(sum(indemnity_amount), 0) AS DECIMAL(20,4)) AS indemnity
+FROM sob_units GROUP BY ALL
+"""
