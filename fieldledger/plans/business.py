@@ -329,3 +329,28 @@ SELECT commodity_year, commodity_code, count(*) AS rows,
   CAST(coalesce(sum(indemnity_amount), 0) AS DECIMAL(20,4)) AS indemnity
 FROM sob_units GROUP BY ALL
 """
+
+
+def resolve_crops_example(spark: SparkSession, root: str) -> DataFrame:
+    """Crop rows of 2020-2022 for a request mixing known and unknown names."""
+    return resolve_crops(read_table(spark, root, "commodity_codes"), ["CORN", "soybeans", "not a crop"], years=range(2020, 2023))
+
+
+def resolve_plans_example(spark: SparkSession, root: str) -> DataFrame:
+    """Plan rows of 2020-2022 for an abbreviation and a full name (the abbreviation tier answers)."""
+    return resolve_plans(read_table(spark, root, "plan_codes"), ["rp", "Yield Protection"], years=range(2020, 2023))
+
+
+# Reference SQL for the crop lookup example.
+RESOLVE_CROPS_SQL = """
+SELECT DISTINCT commodity_year, commodity_code, trim(commodity_name) AS commodity_name, commodity_abbreviation, annual_planting_code
+FROM commodity_codes
+WHERE commodity_year BETWEEN 2020 AND 2022 AND lower(trim(commodity_name)) IN ('corn', 'soybeans', 'not a crop')
+"""
+
+# Reference SQL for the plan lookup example.
+RESOLVE_PLANS_SQL = """
+SELECT DISTINCT commodity_year, insurance_plan_code, insurance_plan, insurance_plan_abbrv
+FROM plan_codes
+WHERE commodity_year BETWEEN 2020 AND 2022 AND lower(trim(insurance_plan_abbrv)) IN ('rp', 'yield protection')
+"""

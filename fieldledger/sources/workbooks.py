@@ -22,6 +22,7 @@ from fieldledger.functions.text import snake_case, trim_edges
 from fieldledger.operators.sizing import small_side
 
 CELLS_SCHEMA = "path string, row_idx int, col_idx int, value string"
+_ARROW_CELLS = pa.schema([("path", pa.string()), ("row_idx", pa.int32()), ("col_idx", pa.int32()), ("value", pa.string())])
 _NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 
 
@@ -72,10 +73,10 @@ def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 out["col_idx"].append(c)
                 out["value"].append(v)
                 if len(out["path"]) >= 65536:
-                    yield pa.RecordBatch.from_pydict(out)
+                    yield pa.RecordBatch.from_pydict(out, schema=_ARROW_CELLS)
                     out = {k: [] for k in out}
             if out["path"]:
-                yield pa.RecordBatch.from_pydict(out)
+                yield pa.RecordBatch.from_pydict(out, schema=_ARROW_CELLS)
 
 
 def scan_workbooks(spark: SparkSession, paths) -> DataFrame:
