@@ -147,12 +147,20 @@ def _ordinal_levels(pairs: DataFrame, group_col: str, value_col: str, out_col: s
     )
 
 
+# Largest number of levels one column may rank inside a single task; beyond
+# it the ranking is split across range partitions.
+SINGLE_TASK_LEVELS = 1_000_000
+
+
 def category_levels(df: DataFrame, dataset_key: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Sorted category levels of each non-numeric text column.
 
     Values are trimmed; blank is no level. A column is categorical if
     distinct / non-null < 0.5 or distinct < 1000. ``level_no`` is the
-    1-based position in ascending byte order within the column.
+    1-based position in ascending byte order within the column. The
+    per-column counts (one row per column) decide on the driver which
+    columns are categorical and whether a column's levels fit one task;
+    larger columns are ranked across range partitions.
     """
     numeric = set(numeric_columns(df))
     cols = [c for c in (columns or df.columns) if _is_text(df, c) and c not in numeric]
@@ -164,10 +172,16 @@ def category_levels(df: DataFrame, dataset_key: str, columns: Sequence[str] | No
         F.explode(F.array(*[F.struct(F.lit(c).alias("k"), blank_to_null(F.col(c)).alias("v")) for c in cols])).alias("p")
     ).select(F.col("p.k").alias("column_name"), F.col("p.v").alias("level")).filter(F.col("level").isNotNull())
     per_value = long.groupBy("column_name", "level").agg(F.count(F.lit(1)).alias("n"))
-    stats = per_value.groupBy("column_name").agg(F.count(F.lit(1)).alias("d"), F.sum("n").alias("nn"))
-    categorical = stats.filter((F.col("d") / F.col("nn") < 0.5) | (F.col("d") < 1000)).select("column_name")
-    pairs = per_value.join(F.broadcast(categorical), "column_name", "left_semi").select("column_name", "level")
-    ranked = _ordinal_levels(pairs, "column_name", "level", "level_no")
+    stats = per_value.groupBy("column_name").agg(F.count(F.lit(1)).alias("d"), F.sum("n").alias("nn")).collect()
+    categorical = {r["column_name"]: r["d"] for r in stats if r["d"] / r["nn"] < 0.5 or r["d"] < 1000}
+    if not categorical:
+        return spark.createDataFrame([], schema)
+    pairs = per_value.filter(F.col("column_name").isin(sorted(categorical))).select("column_name", "level")
+    if max(categorical.values()) <= SINGLE_TASK_LEVELS:
+        w = Window.partitionBy("column_name").orderBy("level")
+        ranked = pairs.withColumn("level_no", F.row_number().over(w).cast("int"))
+    else:
+        ranked = _ordinal_levels(pairs, "column_name", "level", "level_no")
     return ranked.select(F.lit(dataset_key).alias("dataset_key"), "column_name", "level_no", "level")
 
 
@@ -181,6 +195,9 @@ def apply_levels(df: DataFrame, levels: DataFrame, dataset_key: str | None = Non
     """
     if dataset_key is not None:
         levels = levels.filter(F.col("dataset_key") == dataset_key)
+    # The level table is joined once per column: compute it once and keep it
+    # in the shared checkpoint folder instead of recomputing its plan.
+    levels = levels.select("column_name", "level").checkpoint(eager=True)
     with_levels = [r[0] for r in levels.select("column_name").distinct().collect()]
     order = df.columns
     out = df

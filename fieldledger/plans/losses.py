@@ -49,16 +49,14 @@ def quarantine_reason(line: F.Column) -> F.Column:
 
     'blank' if empty after NUL removal, 'field_count' if it does not have
     exactly 30 fields, 'bad_number' if a numeric field is non-empty and not
-    a number.
+    a number. The numeric fields are checked as one array with ``exists``,
+    which keeps the generated code small.
     """
     clean = remove_nul(line)
     values = F.split(clean, r"\|", -1)
-    bad_num = F.lit(False)
-    for i, (n, t) in enumerate(CAUSE_OF_LOSS_LAYOUT):
-        if t == "string":
-            continue
-        v = trim_edges(F.try_element_at(values, F.lit(i + 1)))
-        bad_num = bad_num | ((v != "") & ~v.rlike(DECIMAL_PATTERN))
+    positions = [i + 1 for i, (_, t) in enumerate(CAUSE_OF_LOSS_LAYOUT) if t != "string"]
+    nums = F.array(*[F.coalesce(trim_edges(F.try_element_at(values, F.lit(p))), F.lit("")) for p in positions])
+    bad_num = F.exists(nums, lambda v: (v != "") & ~v.rlike(DECIMAL_PATTERN))
     return (
         F.when(trim_edges(clean) == "", "blank")
         .when(F.size(values) != len(CAUSE_OF_LOSS_LAYOUT), "field_count")

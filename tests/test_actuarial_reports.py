@@ -164,3 +164,17 @@ def test_drop_empty(spark):
 @pytest.mark.parametrize("job,sql", [("parse_dollars_report", reports.PARSE_DOLLARS_SQL), ("parse_release_dates_report", reports.PARSE_RELEASE_DATES_SQL)])
 def test_report_cells_match_sql(spark, small, duck, job, sql):
     assert_same_as_sql(getattr(reports, job)(spark, small), duck, sql)
+
+
+def test_distributed_ranking_matches_brute_force(spark):
+    from fieldledger.operators.typing import _ordinal_levels
+
+    # Made-up (group, value) pairs spread over several range partitions.
+    pairs = [(f"g{i % 3}", f"{(i * 7919) % 1000:04d}") for i in range(3000)]
+    df = spark.createDataFrame(pairs, "g string, v string").distinct()
+    got = {(r[0], r[1]): r[2] for r in _ordinal_levels(df, "g", "v", "n", partitions=5).collect()}
+    want = {}
+    for g in {p[0] for p in pairs}:
+        for i, v in enumerate(sorted({p[1] for p in pairs if p[0] == g}), start=1):
+            want[(g, v)] = i
+    assert got == want
