@@ -148,24 +148,16 @@ def loss_by_cause_month(col: DataFrame) -> DataFrame:
     """Indemnity and policies indemnified per crop year, cause and month of loss.
 
     ``col_name`` is the most frequent trimmed name of the group, ties to the
-    smallest. Names are counted per group first (partial aggregation), then
-    reduced with ``min_by`` over (-count, name): no group is ever held whole.
+    smallest (``mode`` with deterministic ties). One aggregate over one
+    scan; its partial step keeps only name counts per group, so a large
+    group is combined inside each task before the shuffle.
     """
     keys = ["commodity_year", "col_code", "month_of_loss_code"]
-    names = (
-        col.filter(F.col("col_name").isNotNull())
-        .groupBy(*keys, "col_name")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy(*keys)
-        .agg(F.min_by("col_name", F.struct(-F.col("n"), F.col("col_name"))).alias("col_name"))
-    )
-    sums = col.groupBy(*keys).agg(
+    return col.groupBy(*keys).agg(
+        F.mode(F.col("col_name"), deterministic=True).alias("col_name"),
         F.sum("indem_amount").cast("decimal(20,4)").alias("indemnity"),
         F.sum("policies_indemnified").cast("bigint").alias("policies_indemnified"),
     )
-    return sums.join(names, [sums[k].eqNullSafe(names[k]) for k in keys], "left").select(
-        *[sums[k] for k in keys], names["col_name"], "indemnity", "policies_indemnified"
-    )
 
 
 def top_loss_counties(df: DataFrame, k: int = 10) -> DataFrame:

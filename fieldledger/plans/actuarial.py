@@ -20,6 +20,7 @@ from fieldledger.operators.typing import (
     sanitize_text,
 )
 from fieldledger.session import list_dirs, new_output_dir, partition_values
+from fieldledger.sources.storage import cluster_by_year
 from fieldledger.sources.tables import read_table
 
 # Record codes of the actuarial tables this library ingests and their names.
@@ -127,7 +128,7 @@ def write_compact(df: DataFrame, path: str, dataset_key: str, year_col: str = "c
     if years is not None:
         part = part.filter(F.col(year_col).cast("int").isin([int(y) for y in years]))
     (
-        part.write.mode("overwrite")
+        cluster_by_year(part, year_col).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "gzip")
         .partitionBy(year_col)
@@ -171,7 +172,7 @@ def ingest_actuarial(
             todo = todo.filter(~F.col(year_col).isin(sorted(stored)))
         if overwrite or not stored or todo.limit(1).count() > 0:
             (
-                todo.write.mode("overwrite")
+                cluster_by_year(todo, year_col).write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .option("compression", "gzip")
                 .partitionBy(year_col)

@@ -14,6 +14,7 @@ from fieldledger.operators.filters import filter_business, filter_fips, filter_s
 from fieldledger.operators.lookups import code_dimension, resolve_crops, resolve_plans, validate_codes
 from fieldledger.schemas import BUSINESS_DETAIL_COLUMNS, BUSINESS_RELEASE_KEYS
 from fieldledger.session import new_output_dir
+from fieldledger.sources.storage import cluster_by_year, write_by_year
 from fieldledger.sources.tables import read_table
 
 SUMMARY_COLUMNS = (
@@ -134,13 +135,6 @@ def business_detail(
     return df.select(*[trim_edges(F.col(c)).alias(c) if dtypes[c] == "string" else F.col(c) for c in BUSINESS_DETAIL_COLUMNS])
 
 
-def store_by_year(df: DataFrame, path: str, year_col: str, compression: str = "snappy") -> DataFrame:
-    """Write ``df`` partitioned by ``year_col`` and return the stored rows, columns in order."""
-    df.write.mode("overwrite").option("compression", compression).partitionBy(year_col).parquet(path)
-    stored = df.sparkSession.read.parquet(path)
-    return stored.select(*df.columns)
-
-
 def business_detail_report(spark: SparkSession, root: str) -> DataFrame:
     """Corn revenue-protection detail for 2015-2024, stored by year."""
     df = business_detail(
@@ -151,7 +145,7 @@ def business_detail_report(spark: SparkSession, root: str) -> DataFrame:
         crop="corn",
         plan="RP",
     )
-    return store_by_year(df, new_output_dir(spark, "business_detail"), "commodity_year")
+    return write_by_year(df, new_output_dir(spark, "business_detail"), "commodity_year")
 
 
 def merge_releases(current: DataFrame, release: DataFrame | None = None, keys=BUSINESS_RELEASE_KEYS) -> DataFrame:
@@ -159,12 +153,15 @@ def merge_releases(current: DataFrame, release: DataFrame | None = None, keys=BU
 
     Per dimension key (nulls equal nulls) only rows of the key's latest
     ``file_date`` survive; exact repeats within it collapse to one. The
-    window and the de-duplication share one hash partitioning on the key.
+    latest date per key and the de-duplication are both aggregates with a
+    map-side step, and the join back on the key is a sort-merge join that
+    adaptive execution splits when one key holds a large share of rows.
     """
     df = current if release is None else current.unionByName(release)
-    w = Window.partitionBy(*keys)
-    latest = df.withColumn("_latest", F.max("file_date").over(w)).filter(F.col("file_date") == F.col("_latest")).drop("_latest")
-    return latest.distinct()
+    latest = df.groupBy(*keys).agg(F.max("file_date").alias("_latest"))
+    rows = df.distinct()
+    cond = [rows[k].eqNullSafe(latest[k]) for k in keys] + [rows["file_date"] == latest["_latest"]]
+    return rows.join(latest, cond, "left_semi")
 
 
 def merge_releases_report(spark: SparkSession, root: str) -> DataFrame:
@@ -183,14 +180,14 @@ def merge_release_into(spark: SparkSession, table_path: str, release: DataFrame,
 
     release = release.select(*BUSINESS_DETAIL_COLUMNS, "source_file", "file_date")
     if not path_exists(spark, table_path):
-        merged = merge_releases(release, keys=keys)
+        merged = cluster_by_year(merge_releases(release, keys=keys), "commodity_year")
         merged.write.mode("overwrite").partitionBy("commodity_year").parquet(table_path)
         return spark.read.parquet(table_path)
     years = [r[0] for r in release.select("commodity_year").distinct().collect()]
     current = spark.read.parquet(table_path).filter(F.col("commodity_year").isin(years))
     merged = merge_releases(current.select(*release.columns), release, keys=keys).checkpoint(eager=True)
     (
-        merged.write.mode("overwrite")
+        cluster_by_year(merged, "commodity_year").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("commodity_year")
         .parquet(table_path)

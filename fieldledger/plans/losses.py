@@ -120,3 +120,28 @@ r AS (
   FROM c)
 SELECT * FROM r WHERE reason IS NOT NULL
 """
+
+# Reference SQL for indemnity by crop year, cause and month of loss.
+LOSS_BY_CAUSE_MONTH_SQL = """
+WITH c AS (SELECT replace(line, chr(0), '') AS l FROM col_lines),
+f AS (SELECT string_split(l, '|') AS v FROM c WHERE trim(l, ' \t\r\n') <> ''),
+t AS (
+  SELECT TRY_CAST(trim(v[1]) AS INTEGER) AS commodity_year, TRY_CAST(trim(v[12]) AS INTEGER) AS col_code,
+         nullif(trim(v[13]), '') AS col_name, TRY_CAST(trim(v[14]) AS INTEGER) AS month_of_loss_code,
+         TRY_CAST(trim(v[18]) AS BIGINT) AS policies_indemnified, TRY_CAST(trim(v[29]) AS DECIMAL(20,4)) AS indem_amount
+  FROM f
+), n AS (
+  SELECT commodity_year, col_code, month_of_loss_code, col_name, count(*) AS k
+  FROM t WHERE col_name IS NOT NULL GROUP BY ALL
+), m AS (
+  SELECT commodity_year, col_code, month_of_loss_code, arg_min(col_name, (-k, col_name)) AS col_name
+  FROM n GROUP BY ALL
+), s AS (
+  SELECT commodity_year, col_code, month_of_loss_code,
+         CAST(sum(indem_amount) AS DECIMAL(20,4)) AS indemnity, CAST(sum(policies_indemnified) AS BIGINT) AS policies_indemnified
+  FROM t GROUP BY ALL
+)
+SELECT s.commodity_year, s.col_code, s.month_of_loss_code, m.col_name, s.indemnity, s.policies_indemnified
+FROM s LEFT JOIN m ON s.commodity_year IS NOT DISTINCT FROM m.commodity_year AND s.col_code IS NOT DISTINCT FROM m.col_code
+  AND s.month_of_loss_code IS NOT DISTINCT FROM m.month_of_loss_code
+"""

@@ -49,7 +49,14 @@ def test_cause_of_loss_missing_year_is_error(spark):
         losses.cause_of_loss(_lines(spark), years=[1999])
 
 
-@pytest.mark.parametrize("job,sql", [("scan_zip_delimited_report", losses.SCAN_ZIP_DELIMITED_SQL), ("col_quarantine_report", losses.COL_QUARANTINE_SQL)])
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        ("scan_zip_delimited_report", losses.SCAN_ZIP_DELIMITED_SQL),
+        ("col_quarantine_report", losses.COL_QUARANTINE_SQL),
+        ("loss_by_cause_month_report", losses.LOSS_BY_CAUSE_MONTH_SQL),
+    ],
+)
 def test_loss_jobs_match_sql(spark, small, duck, job, sql):
     assert_same_as_sql(getattr(losses, job)(spark, small), duck, sql)
 
