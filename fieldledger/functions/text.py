@@ -7,13 +7,18 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Edge white space as landed files carry it: blanks, tabs, line breaks and NUL.
-_EDGE_WS = r"^[\s\x00]+|[\s\x00]+$"
+# Edge white space as landed files carry it: blank, tab, line feed, vertical
+# tab, form feed, carriage return and NUL.
+EDGE_CHARS = " \t\n\x0b\x0c\r\x00"
 
 
 def trim_edges(col: Column) -> Column:
-    """Remove white space and NUL characters at both ends of a text value."""
-    return F.regexp_replace(col, _EDGE_WS, "")
+    """Remove white space and NUL characters at both ends of a text value.
+
+    ``btrim`` with a character set, which is several times cheaper per value
+    than a regular expression.
+    """
+    return F.btrim(col, F.lit(EDGE_CHARS))
 
 
 def blank_to_null(col: Column, extra_nulls: tuple[str, ...] = ()) -> Column:
