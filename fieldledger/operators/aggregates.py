@@ -27,21 +27,33 @@ SUMMARY_DIMENSIONS = {
 SUMMARY_ORDER = ("crop", "state", "county", "plan", "delivery_type", "cov_lvl")
 
 
-def _summary_dim_columns() -> dict[str, F.Column]:
+def zero_pad(col: F.Column, width: int) -> F.Column:
+    """Zero-padded text of an integer code ('%0Nd'); values too wide keep all digits."""
+    text = col.cast("string")
+    return F.when((col >= 0) & (col < 10**width), F.lpad(text, width, "0")).otherwise(text)
+
+
+def _delivery_type() -> F.Column:
     delivery = F.lit(None).cast("string")
     for name, code in DELIVERY_TYPES.items():
         delivery = F.when(F.upper(F.trim(F.col("coverage_type_code"))) == code, F.lit(name)).otherwise(delivery)
-    return {
-        "commodity_code": F.col("commodity_code"),
-        "commodity_name": F.col("commodity_name"),
-        "state_code": F.when(F.col("state_code").isNotNull(), F.format_string("%02d", F.col("state_code"))),
-        "state_abbrv": F.col("state_abbreviation"),
-        "county_code": F.when(F.col("county_code").isNotNull(), F.format_string("%03d", F.col("county_code"))),
-        "county_name": F.col("county_name"),
-        "insurance_plan_code": F.col("insurance_plan_code"),
-        "delivery_type": delivery,
-        "coverage_level_percent": F.col("coverage_level_percent"),
-    }
+    return delivery
+
+
+# Grouping expressions per output column; codes are grouped as integers and
+# padded only on the (small) aggregated result.
+_GROUP_COLUMNS = {
+    "commodity_code": lambda: F.col("commodity_code"),
+    "commodity_name": lambda: F.col("commodity_name"),
+    "state_code": lambda: F.col("state_code"),
+    "state_abbrv": lambda: F.col("state_abbreviation"),
+    "county_code": lambda: F.col("county_code"),
+    "county_name": lambda: F.col("county_name"),
+    "insurance_plan_code": lambda: F.col("insurance_plan_code"),
+    "delivery_type": _delivery_type,
+    "coverage_level_percent": lambda: F.col("coverage_level_percent"),
+}
+_PADDED = {"state_code": 2, "county_code": 3}
 
 
 def business_summary(
@@ -89,10 +101,10 @@ def business_summary(
         df = filter_fips(df, fips)
     df = filter_segment(df, delivery_type=delivery_type, comm_cat=comm_cat)
 
-    exprs = _summary_dim_columns()
+    names = ["commodity_year"] + [c for d in dims for c in SUMMARY_DIMENSIONS[d]] + ["quantity_type"]
     keys = [F.col("commodity_year")]
     for d in dims:
-        keys += [exprs[c].alias(c) for c in SUMMARY_DIMENSIONS[d]]
+        keys += [_GROUP_COLUMNS[c]().alias(c) for c in SUMMARY_DIMENSIONS[d]]
     keys.append(F.col("reporting_level_type").alias("quantity_type"))
     agg = df.groupBy(*keys).agg(
         F.sum("net_reporting_level_amount").alias("quantity"),
@@ -102,8 +114,12 @@ def business_summary(
         F.sum("subsidy_amount").cast("decimal(20,4)").alias("subsidy"),
         F.sum("indemnity_amount").cast("decimal(20,4)").alias("indemnity"),
     )
-    return agg.withColumn("loss_ratio", ratio(F.col("indemnity"), F.col("total_prem"))).withColumn(
-        "earn_prem_rate", ratio(F.col("total_prem"), F.col("liabilities"))
+    measures = ["quantity", "companion_endorsed_acres", "liabilities", "total_prem", "subsidy", "indemnity"]
+    return agg.select(
+        *[zero_pad(F.col(c), _PADDED[c]).alias(c) if c in _PADDED else F.col(c) for c in names],
+        *measures,
+        ratio(F.col("indemnity"), F.col("total_prem")).alias("loss_ratio"),
+        ratio(F.col("total_prem"), F.col("liabilities")).alias("earn_prem_rate"),
     )
 
 
@@ -129,8 +145,8 @@ def business_rollup(df: DataFrame) -> DataFrame:
     return rolled.filter(F.col("_g") < 7).select(
         "commodity_year",
         level.alias("level"),
-        F.when(F.col("state_code").isNotNull(), F.format_string("%02d", F.col("state_code"))).alias("state_code"),
-        F.when(F.col("county_code").isNotNull(), F.format_string("%03d", F.col("county_code"))).alias("county_code"),
+        zero_pad(F.col("state_code"), 2).alias("state_code"),
+        zero_pad(F.col("county_code"), 3).alias("county_code"),
         "liabilities",
         "total_prem",
         "indemnity",
