@@ -20,7 +20,7 @@ from fieldledger.operators.typing import (
     sanitize_text,
 )
 from fieldledger.session import list_dirs, new_output_dir, partition_values
-from fieldledger.sources.storage import cluster_by_year
+from fieldledger.sources.storage import cluster_by_year, read_stored
 from fieldledger.sources.tables import read_table
 
 # Record codes of the actuarial tables this library ingests and their names.
@@ -70,7 +70,7 @@ def store_yield_history(history: DataFrame, path: str, by_year: bool = False) ->
     if by_year:
         w = w.partitionBy("commodity_year")
     w.parquet(path)
-    return history.sparkSession.read.parquet(path).select(*history.columns)
+    return read_stored(history.sparkSession, path, history.schema)
 
 
 def county_yield_history_report(spark: SparkSession, root: str) -> DataFrame:
@@ -135,7 +135,7 @@ def write_compact(df: DataFrame, path: str, dataset_key: str, year_col: str = "c
         .parquet(path)
     )
     category_levels(df, dataset_key).write.mode("overwrite").parquet(f"{path}/_levels")
-    return spark.read.parquet(path).select(*compact.columns)
+    return read_stored(spark, path, compact.schema)
 
 
 def write_compact_report(spark: SparkSession, root: str) -> DataFrame:

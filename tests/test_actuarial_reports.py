@@ -178,3 +178,12 @@ def test_distributed_ranking_matches_brute_force(spark):
         for i, v in enumerate(sorted({p[1] for p in pairs if p[0] == g}), start=1):
             want[(g, v)] = i
     assert got == want
+
+
+def test_write_compact_keeps_text_years(spark, scratch):
+    out = actuarial.write_compact(_trends(spark), f"{scratch}/compact", "yield_trends")
+    types = dict(out.dtypes)
+    assert types["commodity_year"] == "string" and types["yield_amount"] == "double"
+    assert types["historical_yield_trend_id"] == "string" and out.count() == 5
+    levels = spark.read.parquet(f"{scratch}/compact/_levels")
+    assert levels.filter(F.col("column_name") == "historical_yield_trend_id").count() == 1
