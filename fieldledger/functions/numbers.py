@@ -19,21 +19,22 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # An integral number, possibly written with a zero fraction ('41.0').
 INTEGRAL_PATTERN = r"^[+-]?[0-9]+(\.0*)?$"
+# An integral number without a fraction, the common case.
+SIGNED_DIGITS = r"^[+-]?[0-9]+$"
 PLAIN_DIGITS = r"^[0-9]+$"
 ZERO_PADDED = r"^0[0-9]+$"
 MONEY = "decimal(20,4)"
 WIDE = "decimal(38,10)"
 
 
-def _wide(col: Column, trim: bool = True) -> Column:
-    s = trim_edges(col) if trim else col
-    return F.when(s.rlike(DECIMAL_PATTERN), s.try_cast(WIDE))
-
-
 def parse_integral(col: Column, dtype: str = "int", trim: bool = True) -> Column:
-    """Integer from text: '0041' is 41, '41.0' is 41, '41.5' and 'N/A' are null."""
+    """Integer from text: '0041' is 41, '41.0' is 41, '41.5' and 'N/A' are null.
+
+    Plain digits cast directly; only values with a zero fraction take the
+    slower path through a wide decimal.
+    """
     s = trim_edges(col) if trim else col
-    return F.when(s.rlike(INTEGRAL_PATTERN), s.try_cast(WIDE).try_cast(dtype))
+    return F.when(s.rlike(SIGNED_DIGITS), s.try_cast(dtype)).when(s.rlike(INTEGRAL_PATTERN), s.try_cast(WIDE).try_cast(dtype))
 
 
 def parse_int(col: Column, trim: bool = True) -> Column:
@@ -50,8 +51,9 @@ def parse_double(col: Column, trim: bool = True) -> Column:
 
 
 def parse_decimal(col: Column, dtype: str = MONEY, trim: bool = True) -> Column:
-    """Decimal from text, exact up to the target scale."""
-    return _wide(col, trim).try_cast(dtype)
+    """Decimal from text, rounded half up once to the target scale; too large is null."""
+    s = trim_edges(col) if trim else col
+    return F.when(s.rlike(DECIMAL_PATTERN), s.try_cast(dtype))
 
 
 def parse_dollars(col: Column) -> Column:

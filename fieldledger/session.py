@@ -14,8 +14,17 @@ import warnings
 from pyspark.sql import SparkSession
 
 
+# Parsing wide landed lines generates Java methods larger than the JIT's
+# default limit; without this option they run interpreted, several times slower.
+JIT_OPTIONS = "-XX:-DontCompileHugeMethods"
+
+
 def build_session(master: str | None = None, app: str = "fieldledger", shuffle_partitions: int | None = None) -> SparkSession:
-    """A session with adaptive execution on and the web UI off."""
+    """A session with adaptive execution on, large generated methods compiled and the web UI off.
+
+    The JVM options only apply to processes started by this session; on a
+    cluster, set them in the submit configuration as well.
+    """
     b = SparkSession.builder.appName(app)
     if master:
         b = b.master(master)
@@ -25,6 +34,8 @@ def build_session(master: str | None = None, app: str = "fieldledger", shuffle_p
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.driver.extraJavaOptions", JIT_OPTIONS)
+        .config("spark.executor.extraJavaOptions", JIT_OPTIONS)
     )
     if shuffle_partitions:
         b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
