@@ -99,9 +99,12 @@ def clean_actuarial(df: DataFrame) -> DataFrame:
     Text is made ASCII and trimmed (empty is null); code and id columns stay
     text while the other columns are typed from all of their values; the
     numeric pool and plan keys become integers; date columns are parsed.
+    Columns named like dates are held as text while types are guessed, so
+    compact dates such as '20240115' become dates rather than integers.
     """
     df = sanitize_text(df)
-    df = infer_types(df, exclude_codes=True)
+    dates = {c: "string" for c in df.columns if "date" in c.lower()}
+    df = infer_types(df, overrides=dates, exclude_codes=True)
     df = normalize_keys(df)
     return parse_date_columns(df)
 

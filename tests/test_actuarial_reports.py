@@ -1,3 +1,4 @@
+import datetime as dt
 import warnings
 
 import pytest
@@ -75,6 +76,22 @@ def test_infer_types(spark):
     assert [r[0] for r in out.select("i").collect()] == [1, -20]
 
 
+def test_clean_actuarial_parses_compact_dates(spark):
+    # Made-up actuarial rows: compact and slashed release dates, a bad date,
+    # a padded code and a non-ASCII name.
+    df = spark.createDataFrame(
+        [("A00420", "017", "20240115", "2024/02/01", "Côte"), ("A00420", "019", "20241301", "", "Ærø")],
+        "record_type_code string, state_code string, released_date string, deleted_date string, name string",
+    )
+    out = actuarial.clean_actuarial(df)
+    assert dict(out.dtypes)["released_date"] == "date" and dict(out.dtypes)["deleted_date"] == "date"
+    rows = [tuple(r) for r in out.orderBy("state_code").collect()]
+    assert rows == [
+        ("A00420", 17, dt.date(2024, 1, 15), dt.date(2024, 2, 1), "Cote"),
+        ("A00420", 19, None, None, "AEro"),
+    ]
+
+
 def test_normalize_keys(spark):
     out = normalize_keys(_offers(spark))
     r = out.collect()[0]
