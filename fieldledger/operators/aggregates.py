@@ -255,3 +255,41 @@ def county_reach(df: DataFrame) -> DataFrame:
         .groupBy("commodity_year", "commodity_code")
         .agg(F.count(F.lit(1)).alias("counties"))
     )
+
+
+def subsidy_by_coverage(df: DataFrame) -> DataFrame:
+    """Premium subsidy share per crop year, coverage type and coverage level.
+
+    Subsidy rates are set by coverage level, so this shows how much of the
+    premium the program pays at each level and what producers pay
+    themselves. One aggregate with a map-side step; ``subsidy_rate`` is
+    subsidy / premium rounded half up to 4 places, 0 without premium.
+    """
+    keys = ["commodity_year", "coverage_type_code", "coverage_level_percent"]
+    g = df.groupBy(*keys).agg(
+        F.sum("liability_amount").cast("decimal(20,4)").alias("liability"),
+        F.sum("total_premium_amount").cast("decimal(20,4)").alias("total_premium"),
+        F.sum("subsidy_amount").cast("decimal(20,4)").alias("subsidy"),
+    )
+    producer_paid = (F.coalesce(F.col("total_premium"), F.lit(0)) - F.coalesce(F.col("subsidy"), F.lit(0))).cast("decimal(20,4)")
+    return g.select(
+        *keys, "liability", "total_premium", "subsidy", producer_paid.alias("producer_paid_premium"),
+        ratio(F.col("subsidy"), F.col("total_premium"), 4).alias("subsidy_rate"),
+    )
+
+
+def cause_share_by_year(col: DataFrame) -> DataFrame:
+    """Each cause of loss's share of the indemnity of its crop year.
+
+    Rows are first reduced to one per (year, cause) by an aggregate with a
+    map-side step; the year total is then a window sum over those few rows
+    per year (one per cause), so no year's detail is gathered in one task.
+    ``share`` is rounded half up to 4 places, 0 when the year paid nothing.
+    """
+    keys = ["commodity_year", "col_code"]
+    per_cause = col.groupBy(*keys).agg(
+        F.mode(F.col("col_name"), deterministic=True).alias("col_name"),
+        F.sum("indem_amount").cast("decimal(20,4)").alias("indemnity"),
+    )
+    year_total = F.sum("indemnity").over(Window.partitionBy("commodity_year"))
+    return per_cause.select(*keys, "col_name", "indemnity", ratio(F.col("indemnity"), year_total, 4).alias("share"))

@@ -66,7 +66,9 @@ def min_age_rows(means: DataFrame, keys=POOL_KEYS) -> DataFrame:
     """Rows of the newest release per (pool, yield year), with ``age`` and ``age_min``.
 
     ``age = yield_year - commodity_year``; every row at the minimum is kept
-    (ties too); rows with a null age drop.
+    (ties too); rows with a null age drop. The input holds one row per pool,
+    release and yield year, so a window group has at most one row per
+    release and no pool's rows are gathered beyond that.
     """
     w = Window.partitionBy(*keys, "yield_year")
     aged = means.withColumn("age", (F.col("yield_year") - F.col("commodity_year")).cast("int")).filter(F.col("age").isNotNull())

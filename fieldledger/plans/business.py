@@ -97,6 +97,11 @@ def loss_ratio_quantiles_report(spark: SparkSession, root: str) -> DataFrame:
     return agg.loss_ratio_quantiles(business(spark, root))
 
 
+def subsidy_by_coverage_report(spark: SparkSession, root: str) -> DataFrame:
+    """Premium subsidy share per crop year, coverage type and coverage level."""
+    return agg.subsidy_by_coverage(business(spark, root))
+
+
 def county_reach_report(spark: SparkSession, root: str) -> DataFrame:
     return agg.county_reach(business(spark, root))
 
@@ -351,3 +356,16 @@ SELECT DISTINCT commodity_year, insurance_plan_code, insurance_plan, insurance_p
 FROM plan_codes
 WHERE commodity_year BETWEEN 2020 AND 2022 AND lower(trim(insurance_plan_abbrv)) IN ('rp', 'yield protection')
 """
+
+# Reference SQL for the premium subsidy share per crop year and coverage level.
+SUBSIDY_BY_COVERAGE_SQL = """
+SELECT commodity_year, coverage_type_code, coverage_level_percent,
+       CAST(sum(liability_amount) AS DECIMAL(20,4)) AS liability,
+       CAST(sum(total_premium_amount) AS DECIMAL(20,4)) AS total_premium,
+       CAST(sum(subsidy_amount) AS DECIMAL(20,4)) AS subsidy,
+       CAST(coalesce(sum(total_premium_amount), 0) - coalesce(sum(subsidy_amount), 0) AS DECIMAL(20,4)) AS producer_paid_premium,
+       CASE WHEN coalesce(sum(total_premium_amount), 0) = 0 THEN 0.0
+            ELSE round(sum(subsidy_amount)::DOUBLE / sum(total_premium_amount)::DOUBLE, 4) END AS subsidy_rate
+FROM sob_units
+GROUP BY ALL
+"""

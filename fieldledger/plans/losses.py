@@ -88,6 +88,11 @@ def loss_by_cause_month_report(spark: SparkSession, root: str) -> DataFrame:
     return agg.loss_by_cause_month(parse_cause_of_loss(cause_of_loss_lines(spark, root)))
 
 
+def cause_share_report(spark: SparkSession, root: str) -> DataFrame:
+    """Each cause of loss's share of its crop year's indemnity."""
+    return agg.cause_share_by_year(parse_cause_of_loss(cause_of_loss_lines(spark, root)))
+
+
 def col_sob_reconcile_report(spark: SparkSession, root: str) -> DataFrame:
     col = parse_cause_of_loss(cause_of_loss_lines(spark, root))
     return agg.col_sob_reconcile(col, read_table(spark, root, "sob_units"))
@@ -145,3 +150,25 @@ SELECT s.commodity_year, s.col_code, s.month_of_loss_code, m.col_name, s.indemni
 FROM s LEFT JOIN m ON s.commodity_year IS NOT DISTINCT FROM m.commodity_year AND s.col_code IS NOT DISTINCT FROM m.col_code
   AND s.month_of_loss_code IS NOT DISTINCT FROM m.month_of_loss_code
 """
+
+# Reference SQL for each cause's share of its crop year's indemnity.
+CAUSE_SHARE_SQL = """
+WITH c AS (SELECT replace(line, chr(0), '') AS l FROM col_lines),
+f AS (SELECT string_split(l, '|') AS v FROM c WHERE trim(l, ' \t\r\n') <> ''),
+t AS (
+  SELECT TRY_CAST(trim(v[1]) AS INTEGER) AS commodity_year, TRY_CAST(trim(v[12]) AS INTEGER) AS col_code,
+         nullif(trim(v[13]), '') AS col_name, TRY_CAST(trim(v[29]) AS DECIMAL(20,4)) AS indem_amount
+  FROM f
+), n AS (
+  SELECT commodity_year, col_code, col_name, count(*) AS k FROM t WHERE col_name IS NOT NULL GROUP BY ALL
+), m AS (
+  SELECT commodity_year, col_code, arg_min(col_name, (-k, col_name)) AS col_name FROM n GROUP BY ALL
+), s AS (
+  SELECT commodity_year, col_code, CAST(sum(indem_amount) AS DECIMAL(20,4)) AS indemnity FROM t GROUP BY ALL
+), y AS (
+  SELECT s.*, sum(indemnity) OVER (PARTITION BY commodity_year) AS total FROM s
+)
+SELECT y.commodity_year, y.col_code, m.col_name, y.indemnity,
+       CASE WHEN coalesce(y.total, 0) = 0 THEN 0.0 ELSE round(y.indemnity::DOUBLE / y.total::DOUBLE, 4) END AS share
+FROM y LEFT JOIN m ON y.commodity_year IS NOT DISTINCT FROM m.commodity_year AND y.col_code IS NOT DISTINCT FROM m.col_code
+"""

@@ -23,6 +23,7 @@ SQL_QUERIES = [
     ("add_fips_report", business.ADD_FIPS_SQL),
     ("top_loss_counties_report", business.TOP_LOSS_COUNTIES_SQL),
     ("county_reach_report", business.COUNTY_REACH_SQL),
+    ("subsidy_by_coverage_report", business.SUBSIDY_BY_COVERAGE_SQL),
     ("merge_releases_report", business.MERGE_RELEASES_SQL),
     ("resolve_crops_example", business.RESOLVE_CROPS_SQL),
     ("resolve_plans_example", business.RESOLVE_PLANS_SQL),
