@@ -122,10 +122,12 @@ def to_ascii(col: Column) -> Column:
     Invalid UTF-8 is repaired first (bad bytes become U+FFFD), accented letters
     fold to their base letter, the fixed spellings above apply, and any other
     non-ASCII character is dropped. ASCII text passes unchanged, so the
-    function is idempotent.
+    function is idempotent. Values that are already ASCII (any invalid or
+    multi-byte sequence decodes to a non-ASCII character) skip the chain,
+    which is most values and most of the cost.
     """
     s = F.make_valid_utf8(col)
     s = F.translate(s, _DECOMP_SRC, _DECOMP_DST)
     for k, v in ASCII_SPELLINGS.items():
         s = F.replace(s, F.lit(k), F.lit(v))
-    return F.regexp_replace(s, r"[^\x00-\x7F]", "")
+    return F.when(col.rlike(r"[^\x00-\x7F]"), F.regexp_replace(s, r"[^\x00-\x7F]", "")).otherwise(col)

@@ -179,3 +179,6 @@ def test_to_ascii(spark):
     assert got == ['Pena AEsir strasse "ok" - o...l x', "plain\tASCII", None]
     twice = df.select(to_ascii(to_ascii(F.col("t")))).collect()
     assert [r[0] for r in twice] == got
+    # Made-up bytes: 'A', an invalid byte, 'B', then a truncated two-byte sequence.
+    bad = spark.range(1).select(F.unhex(F.lit("41FF42C3")).cast("string").alias("t"))
+    assert bad.select(to_ascii(F.col("t"))).first()[0] == "AB"
