@@ -172,3 +172,51 @@ SELECT y.commodity_year, y.col_code, m.col_name, y.indemnity,
        CASE WHEN coalesce(y.total, 0) = 0 THEN 0.0 ELSE round(y.indemnity::DOUBLE / y.total::DOUBLE, 4) END AS share
 FROM y LEFT JOIN m ON y.commodity_year IS NOT DISTINCT FROM m.commodity_year AND y.col_code IS NOT DISTINCT FROM m.col_code
 """
+
+# Reference SQL pieces for the typed parse: white space trimmed from a field,
+# then each field read by its declared type (integers integral only).
+_EDGE_SQL = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
+_DEC_RE_SQL = "'^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$'"
+_INT_RE_SQL = "'^[+-]?[0-9]+(\\.0*)?$'"
+_SQL_TYPES = {"int": "INTEGER", "bigint": "BIGINT", "double": "DOUBLE", "decimal(20,4)": "DECIMAL(20,4)"}
+
+
+def _typed_field_sql(i: int, name: str, dtype: str) -> str:
+    t = f"trim(v[{i}], {_EDGE_SQL})"
+    if dtype == "string":
+        return f"nullif({t}, '') AS {name}"
+    if dtype in ("int", "bigint"):
+        return f"CASE WHEN regexp_matches({t}, {_INT_RE_SQL}) THEN TRY_CAST(TRY_CAST({t} AS DECIMAL(38,10)) AS {_SQL_TYPES[dtype]}) END AS {name}"
+    return f"CASE WHEN regexp_matches({t}, {_DEC_RE_SQL}) THEN TRY_CAST({t} AS {_SQL_TYPES[dtype]}) END AS {name}"
+
+
+_TYPED_FIELDS_SQL = ",\n       ".join(_typed_field_sql(i + 1, n, t) for i, (n, t) in enumerate(CAUSE_OF_LOSS_LAYOUT))
+_BAD_NUMBER_SQL = " OR ".join(
+    f"(trim(coalesce(v[{i + 1}], ''), {_EDGE_SQL}) <> '' AND NOT regexp_matches(trim(v[{i + 1}], {_EDGE_SQL}), {_DEC_RE_SQL}))"
+    for i, (_, t) in enumerate(CAUSE_OF_LOSS_LAYOUT)
+    if t != "string"
+)
+
+# Reference SQL for the typed rows of every non-blank line.
+CAUSE_OF_LOSS_SQL = f"""
+WITH c AS (SELECT line_id, replace(line, chr(0), '') AS l FROM col_lines),
+f AS (SELECT line_id, string_split(l, '|') AS v FROM c WHERE trim(l, {_EDGE_SQL}) <> '')
+SELECT line_id,
+       {_TYPED_FIELDS_SQL}
+FROM f
+"""
+
+# Reference SQL for continuous ingest: good lines only, a line repeated in
+# the same archive once under its smallest id, then the typed parse.
+STREAM_COL_INGEST_SQL = f"""
+WITH c AS (SELECT line_id, archive, replace(line, chr(0), '') AS l FROM col_lines),
+g AS (
+  SELECT line_id, archive, l, string_split(l, '|') AS v FROM c
+  WHERE trim(l, {_EDGE_SQL}) <> '' AND len(string_split(l, '|')) = {len(CAUSE_OF_LOSS_LAYOUT)}
+),
+ok AS (SELECT * FROM g WHERE NOT ({_BAD_NUMBER_SQL})),
+d AS (SELECT min(line_id) AS line_id, arg_min(v, line_id) AS v FROM ok GROUP BY archive, l)
+SELECT line_id,
+       {_TYPED_FIELDS_SQL}
+FROM d
+"""

@@ -56,6 +56,7 @@ def test_cause_of_loss_missing_year_is_error(spark):
         ("col_quarantine_report", losses.COL_QUARANTINE_SQL),
         ("loss_by_cause_month_report", losses.LOSS_BY_CAUSE_MONTH_SQL),
         ("cause_share_report", losses.CAUSE_SHARE_SQL),
+        ("cause_of_loss_report", losses.CAUSE_OF_LOSS_SQL),
     ],
 )
 def test_loss_jobs_match_sql(spark, small, duck, job, sql):

@@ -162,3 +162,9 @@ def test_col_ingest_stream_dedupes_and_quarantines(spark, scratch):
     assert sorted((r["line_id"], r["col_code"]) for r in rows.collect()) == [(5, 71), (23, 72)]
     bad = spark.read.parquet(f"{base}/q").collect()
     assert [(r["line_id"], r["reason"]) for r in bad] == [(21, "field_count")]
+
+
+def test_col_ingest_report_matches_sql(spark, small, duck):
+    from fieldledger.plans import losses
+
+    assert_same_as_sql(col_ingest.stream_col_ingest_report(spark, small), duck, losses.STREAM_COL_INGEST_SQL)
