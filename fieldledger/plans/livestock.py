@@ -207,3 +207,42 @@ FROM lrp_rate_rows r JOIN c USING (source_file)
 """
 SNAPSHOT_AS_OF_SQL = _SNAPSHOT_BODY.format(cond="AND file_date <= DATE '2024-03-15'")
 LATEST_SNAPSHOT_SQL = _SNAPSHOT_BODY.format(cond="")
+
+
+# Reference SQL (DuckDB) pieces: the edge characters trimmed from text
+# (white space and NUL) and the number patterns the parsers accept.
+_EDGE_SQL = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(0)"
+_DEC_RE_SQL = "'^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$'"
+_INT_RE_SQL = "'^[+-]?[0-9]+(\\.0*)?$'"
+_LRP_TEXT = (
+    "location_state_abbreviation", "location_county_name", "commodity_name", "insurance_plan_name",
+    "type_code_name", "practice_code_name",
+)
+_LRP_COLUMNS = (
+    "reinsurance_year", "commodity_year", "location_state_code", "location_state_abbreviation", "location_county_code",
+    "location_county_name", "commodity_code", "commodity_name", "insurance_plan_code", "insurance_plan_name", "type_code",
+    "type_code_name", "practice_code", "practice_code_name", "sales_effective_date", "endorsement_length", "coverage_price",
+    "expected_end_value", "coverage_level_percent", "rate", "cost_per_cwt", "end_date", "endorsements_earning_premium",
+    "endorsements_indemnified", "net_number_of_head", "total_weight", "subsidy_amount", "total_premium_amount",
+    "producer_premium_amount", "liability_amount", "indemnity_amount",
+)
+
+# Reference SQL for the typed price protection rows with the program attached.
+LIVESTOCK_LRP_SQL = "SELECT " + ", ".join(
+    f"nullif(trim({c}, {_EDGE_SQL}), '') AS {c}" if c in _LRP_TEXT else c for c in _LRP_COLUMNS
+) + ", 'LRP' AS insurance_plan_abbreviation FROM lrp_sales"
+
+
+def _rate_field_sql(name: str, dtype: str) -> str:
+    t = f"trim({name}, {_EDGE_SQL})"
+    if dtype == "string":
+        return f"nullif({t}, '') AS {name}"
+    if dtype == "int":
+        return f"CASE WHEN regexp_matches({t}, {_INT_RE_SQL}) THEN TRY_CAST(TRY_CAST({t} AS DECIMAL(38,10)) AS INTEGER) END AS {name}"
+    if dtype == "double":
+        return f"CASE WHEN regexp_matches({t}, {_DEC_RE_SQL}) THEN TRY_CAST({t} AS DOUBLE) END AS {name}"
+    return f"CASE WHEN regexp_matches({t}, '^[0-9]{{8}}$') THEN CAST(try_strptime({t}, '%Y%m%d') AS DATE) END AS {name}"
+
+
+# Reference SQL for the rate rows typed by their declared layout.
+APPLY_SCHEMA_SQL = "SELECT " + ", ".join(_rate_field_sql(n, t) for n, t in LIVESTOCK_RATE_LAYOUT) + " FROM lrp_rate_rows"

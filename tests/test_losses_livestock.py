@@ -156,6 +156,8 @@ def test_add_commodity_names_keeps_rows(spark):
         ("add_commodity_names_report", livestock.ADD_COMMODITY_NAMES_SQL),
         ("snapshot_as_of_report", livestock.SNAPSHOT_AS_OF_SQL),
         ("latest_snapshot_report", livestock.LATEST_SNAPSHOT_SQL),
+        ("livestock_lrp_report", livestock.LIVESTOCK_LRP_SQL),
+        ("apply_schema_report", livestock.APPLY_SCHEMA_SQL),
     ],
 )
 def test_livestock_jobs_match_sql(spark, small, duck, job, sql):
