@@ -7,9 +7,9 @@ that they are similar enough falls under a chosen miss probability. Survivors
 are confirmed on their full sets.
 
 Texts with equal sets are one node. In every bucket, texts are first compared
-with the one that occurs in the fullest buckets; only pairs of texts that this
-leaves in different components are then compared with each other, and large
-buckets are dealt out in slices. So a group of many near copies needs a link
+with the one that occurs in the fullest buckets. Then, as long as that links
+components, texts outside a bucket's main component look for their most
+similar partner in other components. Large buckets are dealt out in slices. So a group of many near copies needs a link
 for each text, not one for each pair.
 """
 
@@ -167,35 +167,61 @@ def confirm_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(right, "b").join(left, "a").select("a", "b", "text_a", "text_b").mapInArrow(confirm, f"a {kind}, b {kind}")
 
 
-def pairs_left(members: DataFrame, signed: DataFrame, linked: DataFrame) -> DataFrame:
-    """Plausible pairs (a, b) that share a bucket but lie in different components.
+def short_sets(texts: DataFrame) -> DataFrame:
+    """(id, set): each text's shingles as sorted 32-bit hashes, enough to count common ones closely."""
+
+    def shorten(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "text"):
+            values, bounds = shingles(split_words(batch.column("text")))
+            short = (values >> np.uint64(32)).astype(np.uint32)
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array([np.sort(short[a:b]).tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())], names=["id", "set"])
+
+    return texts.mapInArrow(shorten, f"id {texts.schema['id'].dataType.simpleString()}, set binary")
+
+
+def shares_of(one: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+    """Common part of the union of a sorted set with each of the others."""
+    sizes = np.array([len(x) for x in others])
+    every = np.concatenate(others)
+    common = np.add.reduceat(one[np.minimum(np.searchsorted(one, every), len(one) - 1)] == every, np.cumsum(sizes) - sizes, dtype=np.int64)
+    return common / (len(one) + sizes - common)
+
+
+def likeliest_links(members: DataFrame, signed: DataFrame, sets: DataFrame, linked: DataFrame) -> DataFrame:
+    """Pairs (a, b) that share a bucket, lie in different components and look similar enough.
 
     In each bucket, one component holds the most texts; every other text is
     compared with all texts of other components. Buckets are dealt out in
     slices, each with a copy of those other texts. A pair that shares several
-    buckets is compared in the first of them only.
+    buckets is compared in the first of them only. Each of those other texts
+    names its most similar partner in a slice; if no text has one, no pair of
+    components is linked.
     """
     placed = members.join(linked, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
     shares = placed.groupBy("key", "component").count()
     homes = shares.groupBy("key").agg(F.max(F.struct("count", "component"))["component"].alias("home"), F.sum("count").alias("n"), F.count("*").alias("parts"))
     slices = F.ceil(F.col("n") / SLICE).cast("int")
     open_ones = placed.join(homes.where("parts > 1"), "key").select("key", "id", "component", (F.col("component") != F.col("home")).alias("asks"), slices.alias("slices"))
-    described = open_ones.join(signed.select("id", "bands", "marks"), "id")
+    described = open_ones.join(signed.select("id", "bands", "marks"), "id").join(sets, "id")
     own = F.pmod(F.xxhash64("id"), F.col("slices")).cast("int")
-    dealt = described.select("key", "id", "component", "bands", "marks", "asks", own.alias("own"), F.explode(F.when(F.col("asks"), F.sequence(F.lit(0), F.col("slices") - 1)).otherwise(F.array(own))).alias("slice"))
+    dealt = described.select("key", "id", "component", "bands", "marks", "set", "asks", own.alias("own"), F.explode(F.when(F.col("asks"), F.sequence(F.lit(0), F.col("slices") - 1)).otherwise(F.array(own))).alias("slice"))
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         column = lambda name: np.array(table.column(name).to_pylist())
         key, ids, component = column("key")[0], column("id"), column("component")
         bands, marks = column("bands"), as_rows(table.column("marks"), np.uint8, BANDS * ROWS)
+        sets = [np.frombuffer(x, np.uint32) for x in table.column("set").to_pylist()]
         asks, here = column("asks"), np.flatnonzero(column("own") == column("slice"))
         place = int(np.flatnonzero(bands[0] == key)[0])
         found = []
         for k in np.flatnonzero(asks):
-            others = here[(component[here] != component[k]) & ~(asks[here] & (ids[here] <= ids[k]))]
+            others = here[component[here] != component[k]]
             others = others[plausible(np.broadcast_to(marks[k], (len(others), marks.shape[1])), marks[others])]
             others = others[~(bands[others, :place] == bands[k, :place]).any(axis=1)]
+            if len(others):
+                share = shares_of(sets[k], [sets[n] for n in others])
+                others = others[[share.argmax()]] if share.max() > SIMILAR / 100 - 0.01 else others[:0]
             found.append(np.stack([np.minimum(ids[others], ids[k]), np.maximum(ids[others], ids[k])]))
         a, b = np.concatenate(found, axis=1) if found else np.zeros((2, 0), dtype=ids.dtype)
         return pa.table({"a": a, "b": b})
@@ -228,8 +254,13 @@ def near_copies(docs: DataFrame) -> DataFrame:
     hubs = members.join(fullest, "id").groupBy("key").agg(F.max(F.struct("weight", "id")).alias("hub"))
     near = members.join(hubs, "key").where("id != hub.id").groupBy(F.col("id").alias("b")).agg(F.max("hub")["id"].alias("a"))
     links = confirm_pairs(prune_pairs(near.select("a", "b"), first), texts).checkpoint()
-    more = confirm_pairs(pairs_left(members, first, components(links)), texts)
-    linked = components(links.union(more))
+    short = short_sets(texts).checkpoint()
+    while True:
+        linked = components(links)
+        more = confirm_pairs(likeliest_links(members, first, short, linked).distinct(), texts).checkpoint()
+        if more.isEmpty():
+            break
+        links = links.union(more)
 
     node = sets.join(linked, "id", "left").select("set_a", "set_b", "n_shingles", F.coalesce("component", "id").alias("found"))
     rows = signed.select("doc_id", "n_shingles", "set_a", "set_b").join(node, ["set_a", "set_b", "n_shingles"], "left")
