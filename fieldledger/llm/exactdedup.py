@@ -19,6 +19,8 @@ from fieldledger.sources.tables import read_table
 
 #: Parts that the copies of one text are split into.
 PARTS = 16
+#: Characters that splitters are made of; they alone travel to the driver.
+SPLITTER = 100
 
 
 def duplicate_texts(docs: DataFrame, parts: int = PARTS) -> DataFrame:
@@ -31,8 +33,9 @@ def duplicate_texts(docs: DataFrame, parts: int = PARTS) -> DataFrame:
     """
     storage_root(docs.sparkSession)
     body = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    dealt = docs.select("doc_id", body.alias("body"), F.pmod(F.xxhash64("doc_id"), F.lit(parts)).alias("part")).repartitionByRange("body", "part")
-    equal = Window.partitionBy("body", "part")
+    dealt = docs.select("doc_id", body.alias("body"), F.pmod(F.xxhash64("doc_id"), F.lit(parts)).alias("part"))
+    dealt = dealt.withColumn("head", F.substring("body", 1, SPLITTER)).repartitionByRange("head", "part")
+    equal = Window.partitionBy("head", "part", "body")
     runs = dealt.select(
         "doc_id",
         F.sha2("body", 256).alias("text_sha256"),
