@@ -92,11 +92,11 @@ ASCII_SPELLINGS = {
 
 
 def _decomposition_table() -> tuple[str, str]:
-    """Characters whose canonical decomposition is one ASCII letter plus marks.
+    """Characters whose canonical decomposition is one letter plus marks.
 
     Built by rule from the Unicode database rather than listed by hand: every
     code point in the Basic Multilingual Plane whose NFD form, with combining
-    marks removed, is a single ASCII character.
+    marks removed, is a single character that is ASCII or has a fixed spelling.
     """
     src, dst = [], []
     for cp in range(0x80, 0x10000):
@@ -107,7 +107,7 @@ def _decomposition_table() -> tuple[str, str]:
         if nfd == ch:
             continue
         base = "".join(c for c in nfd if not unicodedata.combining(c))
-        if len(base) == 1 and ord(base) < 0x80:
+        if len(base) == 1 and (ord(base) < 0x80 or base in ASCII_SPELLINGS):
             src.append(ch)
             dst.append(base)
     return "".join(src), "".join(dst)

@@ -57,14 +57,14 @@ def filter_business(
     return df
 
 
-def filter_fips(df: DataFrame, fips: Sequence[str], state_col: str = "state_code", county_col: str = "county_code") -> DataFrame:
+def filter_fips(df: DataFrame, fips: Sequence[str] | str, state_col: str = "state_code", county_col: str = "county_code") -> DataFrame:
     """Keep rows whose (state, county) pair is named by a five-digit FIPS code.
 
     Codes are trimmed; four digits get a leading zero; other lengths are
-    ignored. Each code is one pair, so a state of one code never combines
+    ignored. One code may be given as plain text. Each code is one pair, so a state of one code never combines
     with a county of another.
     """
-    pairs = python_fips_pairs(list(fips))
+    pairs = python_fips_pairs(_as_list(fips))
     if not pairs:
         return df.limit(0)
     cond = None

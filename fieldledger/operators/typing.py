@@ -21,9 +21,9 @@ from fieldledger.functions.numbers import (
     parse_by_type,
     parse_int,
 )
-from fieldledger.functions.text import blank_to_null, to_ascii, trim_edges
-from fieldledger.operators.sizing import small_side
+from fieldledger.functions.text import blank_to_null, snake_case_name, to_ascii, trim_edges, unique_names
 from fieldledger.schemas import NUMERIC_KEYS, is_code_name, never_numeric_name
+from fieldledger.session import storage_root
 
 _TIMESTAMP_FORMATS = ("yyyy-MM-dd'T'HH:mm:ss", "yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd", "MM/dd/yyyy HH:mm:ss", "MM/dd/yyyy", "yyyyMMdd")
 
@@ -126,30 +126,18 @@ def _ordinal_levels(pairs: DataFrame, group_col: str, value_col: str, out_col: s
     """1-based rank of each distinct value within its group, in byte order.
 
     Computed without holding a whole group in one task: the pairs are range
-    partitioned by (group, value), each task ranks its own slice, and a
-    small table of per-(group, partition) counts gives each slice its offset.
+    partitioned by (group, value) and stored, each task ranks its own slice,
+    and a small table of per-(group, slice) counts gives each slice its offset.
     """
-    n = partitions or max(1, pairs.sparkSession.sparkContext.defaultParallelism)
-    ranged = pairs.repartitionByRange(n, group_col, value_col).withColumn("_pid", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy(group_col, "_pid").orderBy(value_col))
-    )
+    spark = pairs.sparkSession
+    storage_root(spark)
+    n = partitions or max(1, spark.sparkContext.defaultParallelism)
+    ranged = pairs.repartitionByRange(n, group_col, value_col).withColumn("_pid", F.spark_partition_id()).checkpoint()
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy(group_col, "_pid").orderBy(value_col)))
+    before = Window.partitionBy(group_col).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     counts = ranged.groupBy(group_col, "_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_off",
-        F.coalesce(
-            F.sum("_n").over(Window.partitionBy(group_col).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).drop("_n")
-    return local.join(F.broadcast(offsets), [group_col, "_pid"]).select(
-        group_col, value_col, (F.col("_off") + F.col("_local")).cast("int").alias(out_col)
-    )
-
-
-# Largest number of levels one column may rank inside a single task; beyond
-# it the ranking is split across range partitions.
-SINGLE_TASK_LEVELS = 1_000_000
+    offsets = counts.select(group_col, "_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    return local.join(offsets, [group_col, "_pid"]).select(group_col, value_col, (F.col("_off") + F.col("_local")).cast("int").alias(out_col))
 
 
 def category_levels(df: DataFrame, dataset_key: str, columns: Sequence[str] | None = None) -> DataFrame:
@@ -159,8 +147,7 @@ def category_levels(df: DataFrame, dataset_key: str, columns: Sequence[str] | No
     distinct / non-null < 0.5 or distinct < 1000. ``level_no`` is the
     1-based position in ascending byte order within the column. The
     per-column counts (one row per column) decide on the driver which
-    columns are categorical and whether a column's levels fit one task;
-    larger columns are ranked across range partitions.
+    columns are categorical; levels are ranked across range partitions.
     """
     numeric = set(numeric_columns(df))
     cols = [c for c in (columns or df.columns) if _is_text(df, c) and c not in numeric]
@@ -177,36 +164,48 @@ def category_levels(df: DataFrame, dataset_key: str, columns: Sequence[str] | No
     if not categorical:
         return spark.createDataFrame([], schema)
     pairs = per_value.filter(F.col("column_name").isin(sorted(categorical))).select("column_name", "level")
-    if max(categorical.values()) <= SINGLE_TASK_LEVELS:
-        w = Window.partitionBy("column_name").orderBy("level")
-        ranked = pairs.withColumn("level_no", F.row_number().over(w).cast("int"))
-    else:
-        ranked = _ordinal_levels(pairs, "column_name", "level", "level_no")
+    ranked = _ordinal_levels(pairs, "column_name", "level", "level_no")
     return ranked.select(F.lit(dataset_key).alias("dataset_key"), "column_name", "level_no", "level")
 
 
+def merge_levels(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Levels of both tables, each once, numbered anew within their column."""
+    keys = stored.select("dataset_key").union(new.select("dataset_key")).distinct().limit(2).collect()
+    if len(keys) != 1:
+        return stored.union(new.select(stored.columns)) if keys else stored
+    both = stored.select("column_name", "level").union(new.select("column_name", "level")).distinct()
+    ranked = _ordinal_levels(both, "column_name", "level", "level_no")
+    return ranked.select(F.lit(keys[0][0]).alias("dataset_key"), "column_name", "level_no", "level")
+
+
+# Levels of all columns together that are sent to every task.
+BROADCAST_LEVELS = 500_000
+
+
 def apply_levels(df: DataFrame, levels: DataFrame, dataset_key: str | None = None) -> DataFrame:
     """Hold columns to stored category levels.
 
     For each column with stored levels, a trimmed value that is not a level
     becomes null and kept values are output trimmed; other columns pass
-    unchanged. Row count and column order are unchanged. Each column joins
-    its own level list (broadcast when the list is proven small).
+    unchanged. Row count and column order are unchanged. Up to
+    ``BROADCAST_LEVELS`` levels in all are broadcast, so every column is held
+    to its list in the same pass; longer lists are joined by shuffling.
     """
     if dataset_key is not None:
         levels = levels.filter(F.col("dataset_key") == dataset_key)
     # The level table is joined once per column: compute it once and keep it
     # in the shared checkpoint folder instead of recomputing its plan.
     levels = levels.select("column_name", "level").checkpoint(eager=True)
-    with_levels = [r[0] for r in levels.select("column_name").distinct().collect()]
+    counted = {r[0]: r[1] for r in levels.groupBy("column_name").count().collect()}
+    small = sum(counted.values()) <= BROADCAST_LEVELS
     order = df.columns
     out = df
     for c in order:
-        if c not in with_levels:
+        if c not in counted:
             continue
         lv = levels.filter(F.col("column_name") == c).select(F.col("level").alias(f"_lv_{c}")).distinct()
         out = out.withColumn(f"_t_{c}", trim_edges(F.col(c)))
-        out = out.join(small_side(lv), F.col(f"_t_{c}") == F.col(f"_lv_{c}"), "left")
+        out = out.join(F.broadcast(lv) if small else lv, F.col(f"_t_{c}") == F.col(f"_lv_{c}"), "left")
         out = out.withColumn(c, F.col(f"_lv_{c}")).drop(f"_t_{c}", f"_lv_{c}")
     return out.select(*order)
 
@@ -257,7 +256,7 @@ _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
 def infer_types(df: DataFrame, overrides: dict[str, str] | None = None, null_tokens: Sequence[str] = ("NA",), exclude_codes: bool = False) -> DataFrame:
-    """Guess each text column's type from all of its values.
+    """Make names unique snake_case and guess each text column's type from all of its values.
 
     Blank and ``null_tokens`` are null. Integer if every value is an optional
     minus and digits without a leading zero (bigint when a value exceeds the
@@ -266,6 +265,7 @@ def infer_types(df: DataFrame, overrides: dict[str, str] | None = None, null_tok
     all-null column is text. ``overrides`` (column -> type) win; with
     ``exclude_codes`` code-named columns stay text.
     """
+    df = df.toDF(*unique_names([snake_case_name(c) for c in df.columns]))
     overrides = dict(overrides or {})
     text_cols = [c for c in df.columns if _is_text(df, c) and c not in overrides and not (exclude_codes and is_code_name(c))]
     cleaned = {c: blank_to_null(F.col(c), tuple(null_tokens)) for c in df.columns if _is_text(df, c)}

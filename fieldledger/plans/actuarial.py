@@ -8,19 +8,23 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from fieldledger.functions.numbers import parse_int
+from fieldledger.functions.text import blank_to_null
 from fieldledger.operators import yields as Y
 from fieldledger.operators.typing import (
     apply_levels,
     category_levels,
+    merge_levels,
     compact_types,
     infer_types,
     normalize_keys,
     parse_date_columns,
     sanitize_text,
 )
-from fieldledger.session import list_dirs, new_output_dir, partition_values
-from fieldledger.sources.storage import cluster_by_year, read_stored
+from fieldledger.session import list_dirs, new_output_dir, partition_values, path_exists
+from fieldledger.sources.storage import cluster_by_year, not_stored, read_stored, store_years
 from fieldledger.sources.tables import read_table
 
 # Record codes of the actuarial tables this library ingests and their names.
@@ -66,7 +70,7 @@ def warn_releases_without_trends(offer_rows: DataFrame, trend_rows: DataFrame) -
 
 def store_yield_history(history: DataFrame, path: str, by_year: bool = False) -> DataFrame:
     """Write the history table, optionally one folder per yield year, and return it."""
-    w = history.write.mode("overwrite").option("compression", "gzip")
+    w = (cluster_by_year(history, "commodity_year") if by_year else history).write.mode("overwrite").option("compression", "gzip")
     if by_year:
         w = w.partitionBy("commodity_year")
     w.parquet(path)
@@ -119,26 +123,28 @@ def write_compact(df: DataFrame, path: str, dataset_key: str, year_col: str = "c
     Safely numeric text becomes numbers and other text is made ASCII (see
     ``compact_types``). Levels of each categorical text column go to
     ``<path>/_levels``. Only years not yet stored are written unless
-    ``overwrite``; a rerun without overwrite changes nothing.
+    ``overwrite``; a rerun without overwrite changes nothing. A column keeps
+    one type over all loads (see ``store_years``) and levels are merged.
     """
     spark = df.sparkSession
-    compact = compact_types(df)
-    stored = set(partition_values(spark, path, year_col))
-    part = compact.withColumn("_year_text", F.col(year_col).cast("string"))
-    if not overwrite and stored:
-        part = part.filter(~F.col("_year_text").isin(sorted(stored)))
-    part = part.drop("_year_text")
     if years is not None:
-        part = part.filter(F.col(year_col).cast("int").isin([int(y) for y in years]))
-    (
-        cluster_by_year(part, year_col).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("compression", "gzip")
-        .partitionBy(year_col)
-        .parquet(path)
-    )
-    category_levels(df, dataset_key).write.mode("overwrite").parquet(f"{path}/_levels")
-    return read_stored(spark, path, compact.schema)
+        df = df.filter(F.col(year_col).try_cast("int").isin([int(y) for y in years]))
+    if not overwrite:
+        df = not_stored(df, blank_to_null(F.col(year_col)), partition_values(spark, path, year_col))
+    if not df.isEmpty():
+        store_years(compact_types(df), path, year_col)
+        store_levels(df, dataset_key, path)
+    stored = spark.read.parquet(path)
+    schema = StructType([StructField(c, StringType()) if c == year_col else stored.schema[c] for c in df.columns])
+    return read_stored(spark, path, schema)
+
+
+def store_levels(df: DataFrame, dataset_key: str, path: str) -> None:
+    """Add the category levels of newly stored rows to those beside the table."""
+    levels, place = category_levels(df, dataset_key), f"{path}/_levels"
+    if path_exists(df.sparkSession, place):
+        levels = merge_levels(df.sparkSession.read.parquet(place), levels).checkpoint()
+    levels.write.mode("overwrite").parquet(place)
 
 
 def write_compact_report(spark: SparkSession, root: str) -> DataFrame:
@@ -158,30 +164,21 @@ def ingest_actuarial(
     ``tables`` maps a record code to its landed text rows. Each becomes a
     gzip Parquet table partitioned by year at ``<out_root>/<code>_<name>``,
     with category levels in ``_levels``. Years already stored are skipped
-    unless ``overwrite``; a rerun without overwrite changes nothing. Returns
-    the folder of each table.
+    unless ``overwrite``, before any cleaning; a rerun without overwrite
+    changes nothing. Columns keep one type over all loads. Returns the folder
+    of each table.
     """
     out = {}
     for code, raw in tables.items():
         name = ACTUARIAL_TABLES.get(code.upper(), code.lower())
         path = _table_dir(out_root, code, name)
-        spark = raw.sparkSession
-        stored = {int(v) for v in partition_values(spark, path, year_col)}
-        clean = clean_actuarial(raw)
-        todo = clean
-        if years is not None:
-            todo = todo.filter(F.col(year_col).isin([int(y) for y in years]))
-        if stored and not overwrite:
-            todo = todo.filter(~F.col(year_col).isin(sorted(stored)))
-        if overwrite or not stored or todo.limit(1).count() > 0:
-            (
-                cluster_by_year(todo, year_col).write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .option("compression", "gzip")
-                .partitionBy(year_col)
-                .parquet(path)
-            )
-            category_levels(raw, name).write.mode("overwrite").parquet(f"{path}/_levels")
+        year = parse_int(F.col(year_col))
+        todo = raw if years is None else raw.filter(year.isin([int(y) for y in years]))
+        if not overwrite:
+            todo = not_stored(todo, year, partition_values(raw.sparkSession, path, year_col))
+        if not todo.isEmpty():
+            store_years(clean_actuarial(todo), path, year_col)
+            store_levels(todo, name, path)
         out[code.upper()] = path
     return out
 

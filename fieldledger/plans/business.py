@@ -157,16 +157,13 @@ def merge_releases(current: DataFrame, release: DataFrame | None = None, keys=BU
     """Upsert republished detail: the latest release of a key replaces earlier ones.
 
     Per dimension key (nulls equal nulls) only rows of the key's latest
-    ``file_date`` survive; exact repeats within it collapse to one. The
-    latest date per key and the de-duplication are both aggregates with a
-    map-side step, and the join back on the key is a sort-merge join that
-    adaptive execution splits when one key holds a large share of rows.
+    ``file_date`` survive; exact repeats within it collapse to one. Rows are
+    shuffled once, by key: the latest date is a window over the key and the
+    de-duplication reuses that partitioning.
     """
     df = current if release is None else current.unionByName(release)
-    latest = df.groupBy(*keys).agg(F.max("file_date").alias("_latest"))
-    rows = df.distinct()
-    cond = [rows[k].eqNullSafe(latest[k]) for k in keys] + [rows["file_date"] == latest["_latest"]]
-    return rows.join(latest, cond, "left_semi")
+    latest = F.max("file_date").over(Window.partitionBy(*keys))
+    return df.withColumn("_latest", latest).filter("file_date = _latest").drop("_latest").distinct()
 
 
 def merge_releases_report(spark: SparkSession, root: str) -> DataFrame:

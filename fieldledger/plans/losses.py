@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,14 +25,14 @@ def cause_of_loss_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "col_lines")
 
 
-def parse_cause_of_loss(lines: DataFrame, id_col: str = "line_id") -> DataFrame:
+def parse_cause_of_loss(lines: DataFrame, keep: Sequence[str] = ("line_id",)) -> DataFrame:
     """Typed cause-of-loss rows: 22 numeric and 8 trimmed text columns.
 
     NUL bytes are removed; blank lines give no row. Fields are split by
-    position; unparsable numbers are null.
+    position; unparsable numbers are null. ``keep`` columns come first, unchanged.
     """
     cleaned = lines.withColumn("line", remove_nul(F.col("line"))).filter(trim_edges(F.col("line")) != "")
-    return apply_positional_schema(cleaned, "line", CAUSE_OF_LOSS_LAYOUT, keep=(id_col,))
+    return apply_positional_schema(cleaned, "line", CAUSE_OF_LOSS_LAYOUT, keep=keep)
 
 
 def cause_of_loss(lines: DataFrame, years=None) -> DataFrame:

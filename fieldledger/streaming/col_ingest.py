@@ -3,10 +3,10 @@
 Each micro-batch splits good lines from bad ones. Bad lines go to a
 quarantine folder with their reason, written per batch id so a replayed
 batch overwrites its own output. Good lines are reduced to one line per
-(archive, text) with the smallest id, anti-joined against the keys already
-stored, and appended by crop year; a replay therefore adds nothing. If a
-later batch brings a smaller id for a stored line, only the affected year
-folders are rewritten.
+(archive, text) with the smallest id, compared with the lines already stored
+for the same archives, and appended by archive; a replay therefore adds
+nothing. If a later batch brings a smaller id for a stored line, only that
+archive's folder is rewritten.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fieldledger.functions.text import remove_nul
 from fieldledger.plans.losses import parse_cause_of_loss, quarantine_reason
-from fieldledger.session import path_exists
+from fieldledger.session import path_exists, storage_root
 
 LINES_SCHEMA = "line_id bigint, archive string, member string, line string"
 
@@ -27,8 +27,7 @@ def split_batch(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     tagged = batch.withColumn("reason", quarantine_reason(F.col("line")))
     bad = tagged.filter(F.col("reason").isNotNull()).select("line_id", "archive", "reason")
     good = tagged.filter(F.col("reason").isNull()).withColumn("line", remove_nul(F.col("line")))
-    good = good.withColumn("line_key", F.xxhash64("archive", "line"))
-    return good, bad
+    return good.withColumn("line_key", F.sha2("line", 256)), bad
 
 
 def first_of_each_line(good: DataFrame) -> DataFrame:
@@ -37,34 +36,32 @@ def first_of_each_line(good: DataFrame) -> DataFrame:
 
 
 def _typed(lines: DataFrame) -> DataFrame:
-    typed = parse_cause_of_loss(lines.select("line_id", "line"))
-    return typed.join(lines.select("line_id", "archive", "line_key"), "line_id")
+    return parse_cause_of_loss(lines, keep=("line_id", "archive", "line_key"))
 
 
 def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_path: str, quarantine_path: str) -> None:
-    """Apply one micro-batch to the typed table and the quarantine."""
+    """Apply one micro-batch to the typed table and the quarantine.
+
+    Only the folders of the batch's own archives are read, so the cost of a
+    batch doesn't grow with what was ingested before.
+    """
     good, bad = split_batch(batch)
     bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
-    fresh = first_of_each_line(good)
+    fresh = new = first_of_each_line(good)
     if path_exists(spark, out_path):
-        stored = spark.read.parquet(out_path).select(
-            F.col("archive").alias("_a"), F.col("line_key").alias("_k"), F.col("line_id").alias("_id"), F.col("commodity_year").alias("_y")
-        )
-        cond = (F.col("archive") == F.col("_a")) & (F.col("line_key") == F.col("_k"))
-        matched = fresh.join(stored, cond, "left")
-        new = matched.filter(F.col("_id").isNull()).select(fresh.columns).checkpoint(eager=True)
-        better = matched.filter(F.col("_id").isNotNull() & (F.col("line_id") < F.col("_id")))
-        years = [r[0] for r in better.select("_y").distinct().collect()]
-        if years:
-            old = spark.read.parquet(out_path).filter(F.col("commodity_year").isin(years))
-            repl = better.select(fresh.columns)
-            keep = old.join(repl.select("archive", "line_key"), ["archive", "line_key"], "left_anti")
-            merged = keep.unionByName(_typed(repl).select(*keep.columns)).checkpoint(eager=True)
-            merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("commodity_year").parquet(out_path)
-    else:
-        new = fresh
-    typed = _typed(new)
-    typed.write.mode("append").partitionBy("commodity_year").parquet(out_path)
+        storage_root(spark)
+        archives = [r[0] for r in fresh.select("archive").distinct().collect()]
+        stored = spark.read.parquet(out_path).filter(F.col("archive").isin(archives))
+        held = stored.select("archive", "line_key", F.col("line_id").alias("_held"))
+        matched = fresh.join(held, ["archive", "line_key"], "left").checkpoint()
+        new = matched.filter("_held is null").drop("_held")
+        better = matched.filter("line_id < _held").drop("_held")
+        touched = [r[0] for r in better.select("archive").distinct().collect()]
+        if touched:
+            kept = stored.filter(F.col("archive").isin(touched)).join(better, ["archive", "line_key"], "left_anti")
+            merged = kept.unionByName(_typed(better)).checkpoint()
+            merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("archive").parquet(out_path)
+    _typed(new).write.mode("append").partitionBy("archive").parquet(out_path)
 
 
 def start_col_ingest(
