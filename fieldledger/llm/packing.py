@@ -29,7 +29,9 @@ END = 0
 #: Pieces packed together in one task.
 GROUP = 50_000
 #: Words whose ids a task remembers.
-REMEMBERED = 300_000
+REMEMBERED = 150_000
+#: Texts encoded, and bytes of text read, at a time; the tokenizer's own results take far more memory than the ids.
+ENCODED, READ = 2000, 2_000_000
 
 
 class FastIds:
@@ -47,7 +49,8 @@ class FastIds:
         self.known: dict[str, bytes | None] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        parts = (texts[k : k + ENCODED] for k in range(0, len(texts), ENCODED))
+        return [np.array(e.ids, dtype="<u4").tobytes() for part in parts for e in self.tokenizer.encode_batch(part, add_special_tokens=False)]
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         parts = [t.split(" ") for t in texts]
@@ -74,7 +77,7 @@ def token_pieces(docs: DataFrame, tokenizer: str) -> DataFrame:
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         ids_of = FastIds(description)
-        for batch in small_batches(batches, "text"):
+        for batch in small_batches(batches, "text", READ):
             rows = []
             texts = [t or "" for t in batch.column("text").to_pylist()]
             for row, ids in enumerate(ids_of(texts)):
