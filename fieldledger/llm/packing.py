@@ -8,6 +8,7 @@ raises the sum of squared fills, which empties sequences one after another.
 
 from __future__ import annotations
 
+import base64
 import os
 import zlib
 from collections.abc import Iterable, Iterator
@@ -15,9 +16,9 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from fieldledger.llm.words import small_batches
 from fieldledger.session import storage_root
@@ -28,63 +29,34 @@ LENGTH = 2048
 END = 0
 #: Pieces packed together in one task.
 GROUP = 50_000
-#: Words whose ids a task remembers.
-REMEMBERED = 150_000
-#: Texts encoded, and bytes of text read, at a time; the tokenizer's own results take far more memory than the ids.
-ENCODED, READ = 2000, 2_000_000
+#: Bytes of text read at a time.
+READ = 2_000_000
 
+#: How a text is split before byte pairs are merged, and the one special token of the vocabulary.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPECIAL = {"<|endoftext|>": 50256}
 
-class FastIds:
-    """Token ids of texts as little-endian unsigned 32-bit bytes.
 
-    The tokenizer splits texts before every single space that stands between
-    other characters, so what lies between two such spaces is encoded once and
-    remembered. Texts with other runs of white space, or with special tokens,
-    are encoded whole.
-    """
-
-    def __init__(self, description: str):
-        self.tokenizer = Tokenizer.from_str(description)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes | None] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        parts = (texts[k : k + ENCODED] for k in range(0, len(texts), ENCODED))
-        return [np.array(e.ids, dtype="<u4").tobytes() for part in parts for e in self.tokenizer.encode_batch(part, add_special_tokens=False)]
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        parts = [t.split(" ") for t in texts]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = list(set().union(*(p[1:] for p in parts)) - self.known.keys())
-        plain = [p for p in new if p and p == p.strip()]
-        self.known.update(dict.fromkeys(new))
-        self.known.update(zip(plain, self.encode([" " + p for p in plain]), strict=True))
-        heads = self.encode([p[0] for p in parts])
-        out = []
-        for text, head, part in zip(texts, heads, parts, strict=True):
-            ids = [self.known[p] for p in part[1:]]
-            whole = None in ids or part[0] != part[0].strip() or not part[0] or any(s in text for s in self.special)
-            out.append(self.encode([text])[0] if whole else head + b"".join(ids))
-        return out
+def byte_pair_encoding(ranks: str) -> tiktoken.Encoding:
+    """Tokenizer from lines of a base64-encoded token and its id."""
+    pairs = (line.split() for line in ranks.splitlines())
+    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks={base64.b64decode(token): int(n) for token, n in pairs}, special_tokens=SPECIAL)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str) -> DataFrame:
     """doc_id, piece, start, length and ids_crc32 of every piece; only the first of a long document may be shorter."""
     with open(tokenizer, encoding="utf-8") as f:
-        description = f.read()
+        ranks = f.read()
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        ids_of = FastIds(description)
+        encoding = byte_pair_encoding(ranks)
         for batch in small_batches(batches, "text", READ):
             rows = []
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            for row, ids in enumerate(ids_of(texts)):
-                ids += np.array([END], dtype="<u4").tobytes()
-                n = len(ids) // 4
+            for row, text in enumerate(batch.column("text").to_pylist()):
+                ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), END).astype("<u4")
+                n = len(ids)
                 edges = [0, *range(n % LENGTH or LENGTH, n + 1, LENGTH)] if n > LENGTH else [0, n]
-                rows += [(row, k, a, b - a, zlib.crc32(ids[4 * a : 4 * b])) for k, (a, b) in enumerate(zip(edges, edges[1:]))]
+                rows += [(row, k, a, b - a, zlib.crc32(ids[a:b])) for k, (a, b) in enumerate(zip(edges, edges[1:]))]
             row, *columns = map(np.array, zip(*rows, strict=True))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(row)), columns[0].astype(np.int32), *columns[1:]],
@@ -189,11 +161,11 @@ def packed_sequences(docs: DataFrame, tokenizer: str | None = None) -> DataFrame
 
     A null text counts as empty and is its end id alone. Rows without doc_id
     and repeated rows are packed like all others. Other columns are ignored.
-    tokenizer: path of a tokenizer description, by default byte_bpe_50k.json
+    tokenizer: path of a byte-pair vocabulary, by default byte_bpe_50k.tiktoken
     in the folder that the environment variable TOKENIZER_DIR names.
     """
     storage_root(docs.sparkSession)
-    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return pack_pieces(token_pieces(docs, tokenizer).checkpoint())
 
 
