@@ -187,7 +187,7 @@ def shares_of(one: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
     return common / (len(one) + sizes - common)
 
 
-def likeliest_links(members: DataFrame, signed: DataFrame, sets: DataFrame, linked: DataFrame) -> DataFrame:
+def likeliest_links(members: DataFrame, signed: DataFrame, sets: DataFrame, linked: DataFrame, asking: DataFrame | None) -> DataFrame:
     """Pairs (a, b) that share a bucket, lie in different components and look similar enough.
 
     In each bucket, one component holds the most texts; every other text is
@@ -195,13 +195,19 @@ def likeliest_links(members: DataFrame, signed: DataFrame, sets: DataFrame, link
     slices, each with a copy of those other texts. A pair that shares several
     buckets is compared in the first of them only. Each of those other texts
     names its most similar partner in a slice; if no text has one, no pair of
-    components is linked.
+    components is linked. asking: the texts (id) that were linked by the last
+    such search. Only they can have further partners, as components only grow.
     """
     placed = members.join(linked, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
     shares = placed.groupBy("key", "component").count()
     homes = shares.groupBy("key").agg(F.max(F.struct("count", "component"))["component"].alias("home"), F.sum("count").alias("n"), F.count("*").alias("parts"))
     slices = F.ceil(F.col("n") / SLICE).cast("int")
-    open_ones = placed.join(homes.where("parts > 1"), "key").select("key", "id", "component", (F.col("component") != F.col("home")).alias("asks"), slices.alias("slices"))
+    asks = F.col("component") != F.col("home")
+    if asking is not None:
+        asks = F.col("again").isNotNull()
+        placed = placed.join(asking.withColumn("again", F.lit(True)), "id", "left")
+        homes = homes.join(placed.where(asks).select("key").distinct(), "key", "left_semi")
+    open_ones = placed.join(homes.where("parts > 1"), "key").select("key", "id", "component", asks.alias("asks"), slices.alias("slices"))
     described = open_ones.join(signed.select("id", "bands", "marks"), "id").join(sets, "id")
     own = F.pmod(F.xxhash64("id"), F.col("slices")).cast("int")
     dealt = described.select("key", "id", "component", "bands", "marks", "set", "asks", own.alias("own"), F.explode(F.when(F.col("asks"), F.sequence(F.lit(0), F.col("slices") - 1)).otherwise(F.array(own))).alias("slice"))
@@ -255,12 +261,14 @@ def near_copies(docs: DataFrame) -> DataFrame:
     near = members.join(hubs, "key").where("id != hub.id").groupBy(F.col("id").alias("b")).agg(F.max("hub")["id"].alias("a"))
     links = confirm_pairs(prune_pairs(near.select("a", "b"), first), texts).checkpoint()
     short = short_sets(texts).checkpoint()
+    asking = None
     while True:
         linked = components(links)
-        more = confirm_pairs(likeliest_links(members, first, short, linked).distinct(), texts).checkpoint()
+        more = confirm_pairs(likeliest_links(members, first, short, linked, asking).distinct(), texts).checkpoint()
         if more.isEmpty():
             break
         links = links.union(more)
+        asking = more.select(F.explode(F.array("a", "b")).alias("id")).distinct()
 
     node = sets.join(linked, "id", "left").select("set_a", "set_b", "n_shingles", F.coalesce("component", "id").alias("found"))
     rows = signed.select("doc_id", "n_shingles", "set_a", "set_b").join(node, ["set_a", "set_b", "n_shingles"], "left")
