@@ -74,6 +74,16 @@ def livestock_lrp_report(spark: SparkSession, root: str) -> DataFrame:
     return write_by_year(livestock_lrp(lrp_sales(spark, root)), new_output_dir(spark, "livestock_lrp"), "reinsurance_year")
 
 
+def livestock_drp_report(spark: SparkSession, root: str) -> DataFrame:
+    """Typed dairy revenue protection rows of the landed archives."""
+    return livestock_drp(read_table(spark, root, "livestock_lines").where(F.col("archive").startswith("drp_")))
+
+
+def livestock_lgm_report(spark: SparkSession, root: str) -> DataFrame:
+    """Typed gross margin rows of the landed archives."""
+    return livestock_lgm(read_table(spark, root, "livestock_lines").where(F.col("archive").startswith("lgm_")))
+
+
 def livestock_totals_report(spark: SparkSession, root: str) -> DataFrame:
     return agg.livestock_totals(lrp_sales(spark, root))
 
