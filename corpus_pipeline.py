@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldledger.llm.exactdedup import duplicate_texts
+from fieldledger.llm.exactdedup import without_copies
 from fieldledger.llm.mixing import interleave_sources
 from fieldledger.llm.nearcopies import near_copies
 from fieldledger.llm.packing import packed_sequences
@@ -33,7 +33,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def drop_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of equal texts."""
-    return only(docs, duplicate_texts(docs).where("kept"))
+    return without_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldledger.session import storage_root
@@ -23,6 +23,11 @@ PARTS = 16
 SPLITTER = 100
 
 
+def folded(text: str = "text") -> Column:
+    """The text as it is compared: A-Z in lower case, null as empty."""
+    return F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+
+
 def duplicate_texts(docs: DataFrame, parts: int = PARTS) -> DataFrame:
     """One row per input row: doc_id, keep_id, group_size, kept, text_sha256.
 
@@ -32,8 +37,7 @@ def duplicate_texts(docs: DataFrame, parts: int = PARTS) -> DataFrame:
     stays only if no row of the group has a doc_id. Other columns are ignored.
     """
     storage_root(docs.sparkSession)
-    body = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    dealt = docs.select("doc_id", body.alias("body"), F.pmod(F.xxhash64("doc_id"), F.lit(parts)).alias("part"))
+    dealt = docs.select("doc_id", folded().alias("body"), F.pmod(F.xxhash64("doc_id"), F.lit(parts)).alias("part"))
     dealt = dealt.withColumn("head", F.substring("body", 1, SPLITTER)).repartitionByRange("head", "part")
     equal = Window.partitionBy("head", "part", "body")
     runs = dealt.select(
@@ -47,6 +51,14 @@ def duplicate_texts(docs: DataFrame, parts: int = PARTS) -> DataFrame:
     return runs.join(heads, "text_sha256").select("doc_id", "keep_id", "group_size", stays.alias("kept"), "text_sha256")
 
 
+def without_copies(docs: DataFrame) -> DataFrame:
+    """The rows that stay, one for each distinct text, with all their columns."""
+    stays = duplicate_texts(docs).where("kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_kept"))
+    marked = docs.withColumn("_digest", F.sha2(folded(), 256))
+    kept = marked.join(stays, marked["doc_id"].eqNullSafe(stays["_id"]) & (marked["_digest"] == stays["_kept"]), "left_semi")
+    return kept.dropDuplicates(["doc_id", "_digest"]).select(docs.columns)
+
+
 def document_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Exact duplicates among all documents."""
     return duplicate_texts(read_table(spark, root, "documents"))

@@ -5,7 +5,7 @@ import random
 import string
 from collections import defaultdict
 
-from fieldledger.llm.exactdedup import duplicate_texts
+from fieldledger.llm.exactdedup import duplicate_texts, without_copies
 from fieldledger.llm.graphs import components
 from fieldledger.llm.nearcopies import fewest_matches, near_copies
 
@@ -40,6 +40,14 @@ def test_exact_copies_keep_one_of_repeated_rows(documents):
     assert sorted((r.doc_id or 0, r.group_size) for r in got if r.kept) == [(0, 2), (5, 5)]
 
 
+def test_one_row_of_each_text_stays(documents):
+    rows = [(5, "a", "en", None)] * 3 + [(5, "other", None, None), (2, "A", None, None), (None, "a", None, None), (None, "b", None, None), (None, "b", None, None), (7, None, None, None), (8, "", None, None)]
+    docs = documents(rows)
+    kept = without_copies(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, "b"), (5, "a"), (5, "other"), (8, "")]
+
+
 def test_exact_copies_of_nothing(documents):
     assert duplicate_texts(documents({1: "a"}).where("false")).count() == 0
 
