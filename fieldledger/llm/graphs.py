@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import gc
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldledger.session import storage_root
 
 
+def free_unused_files(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files and checkpoints of DataFrames that are gone.
+
+    Spark deletes them only after the driver's JVM has collected its garbage,
+    which may not happen during a whole loop of small jobs.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def components(links: DataFrame) -> DataFrame:
     """(id, component) for every identifier in links (columns a and b); component is the smallest one reachable.
 
@@ -32,4 +44,5 @@ def components(links: DataFrame) -> DataFrame:
         if now == before:
             break
         before = now
+        free_unused_files(links.sparkSession)
     return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).union(edges.select("b", "b").distinct())

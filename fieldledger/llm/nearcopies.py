@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldledger.llm.graphs import components
+from fieldledger.llm.graphs import components, free_unused_files
 from fieldledger.llm.words import (
     PRIME,
     Words,
@@ -267,7 +267,9 @@ def near_copies(docs: DataFrame) -> DataFrame:
         more = confirm_pairs(likeliest_links(members, first, short, linked, asking).distinct(), texts).checkpoint()
         if more.isEmpty():
             break
-        links = links.union(more)
+        # The components found so far stand for the links they came from.
+        links = linked.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more)
+        free_unused_files(docs.sparkSession)
         asking = more.select(F.explode(F.array("a", "b")).alias("id")).distinct()
 
     node = sets.join(linked, "id", "left").select("set_a", "set_b", "n_shingles", F.coalesce("component", "id").alias("found"))
