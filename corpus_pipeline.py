@@ -47,8 +47,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Token pieces with their places in sequences of 2048 tokens."""
-    return packed_sequences(docs)
+    """Token pieces with their places in sequences of 2048 tokens, which follow the sources' target weights.
+
+    Stored rows have no dependable order, so each document's place in the
+    mixture is worked out again; it depends on ids and sources alone.
+    """
+    return packed_sequences(interleave_sources(docs), order=("slot", "place"))
 
 
 STAGES = [

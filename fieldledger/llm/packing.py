@@ -11,7 +11,7 @@ from __future__ import annotations
 import base64
 import os
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -29,6 +29,8 @@ LENGTH = 2048
 END = 0
 #: Pieces packed together in one task.
 GROUP = 50_000
+#: Where documents have an order: pieces that may share sequences, and pieces handled by one task.
+NEAR, RANGE = 2_000, 20_000
 #: Bytes of text read at a time.
 READ = 2_000_000
 
@@ -43,8 +45,8 @@ def byte_pair_encoding(ranks: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks={base64.b64decode(token): int(n) for token, n in pairs}, special_tokens=SPECIAL)
 
 
-def token_pieces(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """doc_id, piece, start, length and ids_crc32 of every piece; only the first of a long document may be shorter."""
+def token_pieces(docs: DataFrame, tokenizer: str, order: Sequence[str] = ()) -> DataFrame:
+    """doc_id, piece, start, length, ids_crc32 and the order columns of every piece; only the first of a long document may be shorter."""
     with open(tokenizer, encoding="utf-8") as f:
         ranks = f.read()
 
@@ -59,13 +61,14 @@ def token_pieces(docs: DataFrame, tokenizer: str) -> DataFrame:
                 rows += [(row, k, a, b - a, zlib.crc32(ids[a:b])) for k, (a, b) in enumerate(zip(edges, edges[1:]))]
             row, *columns = map(np.array, zip(*rows, strict=True))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(row)), columns[0].astype(np.int32), *columns[1:]],
-                names=["doc_id", "piece", "start", "length", "ids_crc32"],
+                [batch.column("doc_id").take(pa.array(row)), columns[0].astype(np.int32), *columns[1:], *(batch.column(c).take(pa.array(row)) for c in order)],
+                names=["doc_id", "piece", "start", "length", "ids_crc32", *order],
             )
 
-    texts = docs.select("doc_id", "text")
+    texts = docs.select("doc_id", "text", *order)
     kind = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(cut, f"doc_id {kind}, piece int, start bigint, length bigint, ids_crc32 bigint")
+    places = "".join(f", {c} {texts.schema[c].dataType.simpleString()}" for c in order)
+    return texts.mapInArrow(cut, f"doc_id {kind}, piece int, start bigint, length bigint, ids_crc32 bigint{places}")
 
 
 def best_fit(lengths: np.ndarray, room: int = LENGTH) -> list[list[int]]:
@@ -156,17 +159,49 @@ def pack_pieces(pieces: DataFrame) -> DataFrame:
     return pieces.select("*", group).groupBy("_group").applyInPandas(pack, schema)
 
 
-def packed_sequences(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+def pack_in_order(pieces: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Adds sequence_id and offset in place of the order columns; only pieces near each other in the order share sequences.
+
+    Sequences are numbered along the order, by the place of their longest
+    piece. Each task numbers its range of the order from a start of its own,
+    so numbers rise but have gaps.
+    """
+    ranges = -(-pieces.count() // RANGE) or 1
+    names = [c for c in pieces.columns if c not in order]
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = list(batches)
+        if not sum(batch.num_rows for batch in batches):
+            return
+        rows = pa.Table.from_batches(batches).sort_by([(c, "ascending") for c in (*order, "doc_id", "piece")])
+        first = rows.column("_range")[0].as_py() << 32
+        for near in np.array_split(np.arange(rows.num_rows), -(-rows.num_rows // NEAR)):
+            part = rows.slice(near[0], len(near))
+            lengths = part.column("length").to_numpy()
+            bins = sorted(local_search(best_fit(lengths), lengths), key=lambda b: max(b, key=lambda k: (lengths[k], -k)))
+            offsets = np.concatenate([np.cumsum(lengths[b]) - lengths[b] for b in bins])
+            number = first + np.repeat(np.arange(len(bins)), [len(b) for b in bins])
+            first += len(bins)
+            packed = part.select(names).take(pa.array([k for b in bins for k in b]))
+            yield from packed.append_column("sequence_id", pa.array(number)).append_column("offset", pa.array(offsets)).combine_chunks().to_batches()
+
+    schema = pieces.select(*names, F.lit(0).cast("bigint").alias("sequence_id"), F.lit(0).cast("bigint").alias("offset")).schema
+    return pieces.repartitionByRange(ranges, *order).withColumn("_range", F.spark_partition_id().cast("bigint")).mapInArrow(pack, schema)
+
+
+def packed_sequences(docs: DataFrame, tokenizer: str | None = None, order: Sequence[str] = ()) -> DataFrame:
     """One row per piece: doc_id, piece, start, length, ids_crc32, sequence_id, offset.
 
     A null text counts as empty and is its end id alone. Rows without doc_id
     and repeated rows are packed like all others. Other columns are ignored.
     tokenizer: path of a byte-pair vocabulary, by default byte_bpe_50k.tiktoken
     in the folder that the environment variable TOKENIZER_DIR names.
+    order: columns that sort the documents; sequences then follow that order.
     """
     storage_root(docs.sparkSession)
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return pack_pieces(token_pieces(docs, tokenizer).checkpoint())
+    pieces = token_pieces(docs, tokenizer, order).checkpoint()
+    return pack_in_order(pieces, order) if order else pack_pieces(pieces)
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -86,6 +86,21 @@ def test_packing_round_trip(documents):
     assert packed_sequences(documents(texts).where("false")).count() == 0
 
 
+def test_packed_sequences_follow_source_weights(spark, documents):
+    rows = [(k, f"{k} " + "word " * (k * 37 % 900), None, "a" if k % 10 else "b") for k in range(6000)]
+    got = corpus_pipeline.pack_documents(spark, documents(rows), "").collect()
+    assert sorted(r.doc_id for r in got) == list(range(6000))
+    filled = collections.defaultdict(list)
+    for r in sorted(got, key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == sum(n for n, _ in filled[r.sequence_id])
+        filled[r.sequence_id].append((r.length, r.doc_id % 10 == 0))
+    assert max(sum(n for n, _ in own) for own in filled.values()) <= 2048
+    assert len(filled) <= -(-sum(r.length for r in got) // 2048) + 3
+    # By the roots of their sizes a quarter of the documents come from b until it has ended.
+    in_order = [b for own in filled.values() for _, b in own]
+    assert 0.22 < np.mean(in_order[:2000]) < 0.28 and not any(in_order[4000:])
+
+
 def test_local_search_empties_bins():
     lengths = np.array([6, 6, 4, 4, 3, 3, 2, 2])
     start = [[0, 4], [1, 5], [2, 3], [6, 7]]
