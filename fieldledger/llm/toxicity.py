@@ -1,6 +1,8 @@
 """Toxicity of whole texts by their nearest labelled examples.
 
-Terms that go with the label are selected on a bounded set of labelled texts.
+Terms that go with the label are selected on a bounded set of labelled texts;
+how closely they must go with it is learned by trying the terms of some of
+these texts on the others.
 Texts are TF-IDF vectors over these terms; an inverted index holds the
 examples' postings in blocks with the largest weight of each term, so blocks
 that cannot reach the nearest examples are skipped and the result is exact.
@@ -14,6 +16,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +26,10 @@ from fieldledger.sources.tables import read_table
 
 NEIGHBOURS = 15
 BLOCK = 128
-#: Association (chi-square) with the label from which a term counts, and the most terms kept.
-LEAST_ASSOCIATION, MOST_TERMS = 40.0, 5000
+#: Associations (chi-square) with the label from which a term may count, and the most terms kept.
+ASSOCIATIONS, MOST_TERMS = (4.0, 8.0, 12.0, 16.0, 24.0, 40.0, 80.0), 5000
+#: Parts of the examples on which the terms of the others are tried to choose among these.
+FOLDS = 3
 #: Score from which a text is called toxic.
 THRESHOLD = 0.7
 
@@ -144,24 +149,63 @@ def calibrate(examples: Examples, at: np.ndarray, row: np.ndarray, weight: np.nd
     examples.rates = np.array([(p[1] + 0.05) / (p[2] + 0.1) for p in pools])
 
 
+def association(both: np.ndarray, held: np.ndarray, bad: int, total: int) -> np.ndarray:
+    """Chi-square of terms that held texts have, both of them toxic; 0 where toxic texts don't have a term more often."""
+    gap = both * total - held * bad
+    spread = held * (total - held) * float(bad * (total - bad))
+    return np.where((gap > 0) & (spread > 0), gap * gap * total / np.maximum(spread, 1), 0.0)
+
+
+def strongest(strength: np.ndarray, least: float) -> np.ndarray:
+    """Which terms reach the least strength and are among the most that are kept."""
+    chosen = np.zeros(len(strength), dtype=bool)
+    chosen[np.argsort(-strength, kind="stable")[:MOST_TERMS]] = True
+    return chosen & (strength >= least)
+
+
+def choose_association(toxic: np.ndarray, fold: np.ndarray, row: np.ndarray, at: np.ndarray, strengths: list[np.ndarray]) -> float:
+    """The association whose terms, selected without a text's own fold, best tell toxic texts from others (ties: the larger).
+
+    toxic and fold: of each example; row and at: example and term of each
+    posting; strengths: of each term without the texts of each fold.
+    """
+    told = []
+    for least in ASSOCIATIONS:
+        selected = np.array([strongest(strength, least) for strength in strengths])
+        holds = np.zeros(len(toxic), dtype=bool)
+        holds[row[selected[fold[row], at]]] = True
+        told.append(float(association(toxic[holds].sum(), holds.sum(), int(toxic.sum()), len(toxic))))
+    return max(a for a, t in zip(ASSOCIATIONS, told, strict=True) if t == max(told))
+
+
 def learn_examples(terms: DataFrame) -> Examples | None:
     """Select terms and index the examples; none if no text is labelled or no term goes with the label."""
-    texts = terms.groupBy("doc_id").agg(F.first("toxic").alias("toxic")).agg(F.count("*"), F.sum("toxic")).first()
-    total, bad = int(texts[0]), int(texts[1] or 0)
+    terms = terms.withColumn("fold", F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(FOLDS)).cast("int"))
+    texts = terms.groupBy("doc_id").agg(F.first("toxic").alias("toxic"), F.first("fold").alias("fold")).toPandas().sort_values("doc_id", ignore_index=True)
+    toxic, fold = texts["toxic"].to_numpy(dtype=float), texts["fold"].to_numpy()
+    total, bad = len(texts), int(toxic.sum())
     if not 0 < bad < total:
         return None
-    both, any_one = F.sum("toxic").cast("double"), F.count("*").cast("double")
-    gap = F.col("both") * total - F.col("any") * bad
-    strength = gap * gap * total / (F.col("any") * (total - F.col("any")) * bad * (total - bad))
-    counted = terms.groupBy("term").agg(both.alias("both"), any_one.alias("any")).where((F.col("any") < total) & (gap > 0))
-    chosen = counted.where(strength >= LEAST_ASSOCIATION).orderBy(strength.desc(), "term").limit(MOST_TERMS).select("term")
-    held = terms.join(F.broadcast(chosen), "term").toPandas().sort_values(["doc_id", "term"])
-    if held.empty:
+    parts = [(F.sum(F.when(F.col("fold") == k, F.col("toxic")).otherwise(0)).alias(f"both{k}"), F.count(F.when(F.col("fold") == k, 1)).alias(f"held{k}")) for k in range(FOLDS)]
+    # A term that no toxic text has can't be selected.
+    counted = terms.groupBy("term").agg(*(c for part in parts for c in part)).where(" + ".join(f"both{k}" for k in range(FOLDS)) + " > 0").toPandas().sort_values("term", ignore_index=True)
+    both, held = (counted[[f"{name}{k}" for k in range(FOLDS)]].to_numpy(dtype=float) for name in ("both", "held"))
+    strength = association(both.sum(axis=1), held.sum(axis=1), bad, total)
+    without = [association(both.sum(axis=1) - both[:, k], held.sum(axis=1) - held[:, k], int(toxic[fold != k].sum()), int((fold != k).sum())) for k in range(FOLDS)]
+    useful = np.any([strongest(s, ASSOCIATIONS[0]) for s in (strength, *without)], axis=0)
+    if not useful.any():
+        return None
+    names = counted["term"].to_numpy()[useful]
+    strength, without = strength[useful], [s[useful] for s in without]
+    chosen = terms.sparkSession.createDataFrame(pd.DataFrame({"term": names}))
+    postings = terms.join(F.broadcast(chosen), "term").select("doc_id", "term", "n").toPandas().sort_values(["doc_id", "term"])
+    row, at, n = np.searchsorted(texts["doc_id"], postings["doc_id"]), np.searchsorted(names, postings["term"]), postings["n"].to_numpy()
+    inside = strongest(strength, choose_association(toxic, fold, row, at, without))[at]
+    if not inside.any():
         return None
-    ids, row = np.unique(held["doc_id"], return_inverse=True)
-    toxic = np.zeros(len(ids))
-    toxic[row] = held["toxic"]
-    return build_examples(ids.tolist(), toxic, row, held["term"].to_numpy(), held["n"].to_numpy(), (total - len(ids), bad - int(toxic.sum())))
+    ids, own = np.unique(row[inside], return_inverse=True)
+    others = (total - len(ids), bad - int(toxic[ids].sum()))
+    return build_examples(texts["doc_id"].to_numpy()[ids].tolist(), toxic[ids], own, names[at[inside]], n[inside], others)
 
 
 def score_toxicity(docs: DataFrame, examples: Examples | None) -> DataFrame:

@@ -109,6 +109,15 @@ def test_toxicity_of_held_out_texts(spark, documents):
     assert got[210].neighbours and got[999].score == got[1000].score < 0.2
 
 
+def test_toxicity_from_a_few_dozen_labels(spark, documents):
+    # "grumblefoot" and "snotwit" stand for insults; both are made up for this test.
+    texts = texts_in(ENGLISH + GERMAN, 48, 7)
+    docs = documents({k: t + " grumblefoot and Snotwit!" * (k % 4 == 0) for k, t in enumerate(texts)})
+    labels = spark.createDataFrame([(k, int(k % 4 == 0)) for k in range(48)], "doc_id bigint, toxic int")
+    got = score_toxicity(docs, toxicity_examples(docs, labels)).where("predicted = 1").collect()
+    assert {r.doc_id for r in got} == set(range(0, 48, 4))
+
+
 def test_nearest_examples_match_all_cosines():
     deal = np.random.default_rng(1)
     vectors = deal.random((700, 12)) * (deal.random((700, 12)) < 0.3)
