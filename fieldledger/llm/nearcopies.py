@@ -85,7 +85,8 @@ def signatures(docs: DataFrame) -> DataFrame:
             keys = np.arange(BANDS, dtype=np.uint64) + np.zeros((batch.num_rows, 1), dtype=np.uint64)
             for k in range(ROWS):
                 keys = mix(keys * PRIME + least[:, k::ROWS])
-            marks = (least >> np.uint64(56)).astype(np.uint8)
+            # The minima of large sets all begin with zero bits, so they are mixed before a byte is taken.
+            marks = (mix(least) & np.uint64(255)).astype(np.uint8)
             digest = [sums(mix(values + np.uint64(k)).view(np.int64), bounds) for k in (1, 2)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes), *map(pa.array, digest), pa.array(list(keys.view(np.int64)), pa.list_(pa.int64())), pa.array([m.tobytes() for m in marks], pa.binary())],

@@ -5,9 +5,11 @@ import random
 import string
 from collections import defaultdict
 
+import numpy as np
+
 from fieldledger.llm.exactdedup import duplicate_texts, without_copies
 from fieldledger.llm.graphs import components
-from fieldledger.llm.nearcopies import fewest_matches, near_copies
+from fieldledger.llm.nearcopies import fewest_matches, near_copies, plausible, signatures
 
 from .conftest import words_of
 
@@ -113,6 +115,14 @@ def test_pruning_bounds_rise_with_the_evidence():
     assert needed == sorted(needed) and 0 < needed[0] < 12 and needed[-1] < 96
 
 
+def test_unrelated_long_texts_are_pruned(documents):
+    deal = np.random.default_rng(4)
+    texts = [" ".join(map(str, deal.integers(0, 10**6, 1000))) for _ in range(20)]
+    marks = {r.doc_id: np.frombuffer(r.marks, np.uint8) for r in signatures(documents(dict(enumerate([*texts, texts[0] + " end"])))).collect()}
+    left, right = np.array([marks[0]] * 20), np.array([marks[k] for k in range(1, 21)])
+    assert plausible(left, right).tolist() == [19]
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(k, k + 1) for k in range(1, 30)] + [(100, 100 + k) for k in range(1, 50)] + [(7, 7), (None, 3)]
     got = {r.id: r.component for r in components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
