@@ -3,12 +3,12 @@
 Documents longer than a sequence are cut; all pieces are then packed. Packing
 starts from best fit and goes on by local search: between underfull sequences,
 one document is moved, or exchanged for one or two others, whenever that
-raises the sum of squared fills, which empties sequences one after another.
+raises the sum of squared fills, which empties sequences one after another. It
+ends at a lower bound, which best fit often reaches by itself.
 """
 
 from __future__ import annotations
 
-import base64
 import os
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
@@ -16,10 +16,10 @@ from collections.abc import Iterable, Iterator, Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldledger.llm.tokens import BytePairs
 from fieldledger.llm.words import small_batches
 from fieldledger.session import storage_root
 from fieldledger.sources.tables import read_table
@@ -34,28 +34,16 @@ NEAR, RANGE = 2_000, 20_000
 #: Bytes of text read at a time.
 READ = 2_000_000
 
-#: How a text is split before byte pairs are merged, and the one special token of the vocabulary.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-SPECIAL = {"<|endoftext|>": 50256}
-
-
-def byte_pair_encoding(ranks: str) -> tiktoken.Encoding:
-    """Tokenizer from lines of a base64-encoded token and its id."""
-    pairs = (line.split() for line in ranks.splitlines())
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks={base64.b64decode(token): int(n) for token, n in pairs}, special_tokens=SPECIAL)
-
 
 def token_pieces(docs: DataFrame, tokenizer: str, order: Sequence[str] = ()) -> DataFrame:
     """doc_id, piece, start, length, ids_crc32 and the order columns of every piece; only the first of a long document may be shorter."""
-    with open(tokenizer, encoding="utf-8") as f:
-        ranks = f.read()
+    pairs = BytePairs(tokenizer, special=True)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = byte_pair_encoding(ranks)
         for batch in small_batches(batches, "text", READ):
             rows = []
             for row, text in enumerate(batch.column("text").to_pylist()):
-                ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), END).astype("<u4")
+                ids = np.append(pairs.encode(text or ""), END).astype("<u4")
                 n = len(ids)
                 edges = [0, *range(n % LENGTH or LENGTH, n + 1, LENGTH)] if n > LENGTH else [0, n]
                 rows += [(row, k, a, b - a, zlib.crc32(ids[a:b])) for k, (a, b) in enumerate(zip(edges, edges[1:]))]
@@ -93,50 +81,112 @@ def best_fit(lengths: np.ndarray, room: int = LENGTH) -> list[list[int]]:
     return bins
 
 
-def best_change(full: list[int], other: list[int], lengths: np.ndarray, gap: int) -> tuple[int, list[int], list[int]]:
-    """What to give to and take from the other bin so that the fuller one gains most, up to its gap."""
-    out = [(0, [])] + [(int(lengths[k]), [k]) for k in full]
-    into = [(int(lengths[k]), [k]) for k in other]
-    pairs = [(a + b, x + y) for n, (a, x) in enumerate(into) for b, y in into[:n]]
-    best = (0, [], [])
-    for gives, given in out:
-        for takes, taken in into + (pairs if given else []):
-            if best[0] < takes - gives <= gap:
-                best = (takes - gives, given, taken)
-    for n, (a, x) in enumerate(out[1:]):
-        for b, y in out[1 : n + 1]:
-            for takes, taken in into:
-                if best[0] < takes - a - b <= gap:
-                    best = (takes - a - b, x + y, taken)
-    return best
-
-
-def local_search(bins: list[list[int]], lengths: np.ndarray, room: int = LENGTH) -> list[list[int]]:
-    """Exchange pieces between underfull bins while that raises the sum of squared fills.
+def fewest_bins(lengths: np.ndarray, room: int = LENGTH) -> int:
+    """A number of bins that no packing can do without.
 
-    Stops when no exchange does, or when no fewer bins can hold all pieces.
+    Pieces over half a bin need one each. For every least length s, pieces
+    over room - s leave no place for those of s or more, which must share the
+    rest.
+    """
+    count = np.bincount(lengths, minlength=room + 1)
+    total = np.append(0, np.cumsum(count * np.arange(room + 1)))
+    over = np.append(0, np.cumsum(count))
+    half = room // 2
+    least = np.arange(half + 1)
+    alone = len(lengths) - over[half + 1]
+    middle = over[room - least + 1] - over[half + 1]
+    free = middle * room - (total[room - least + 1] - total[half + 1])
+    shared = total[half + 1] - total[least]
+    return int(alone + max(0, (-(-(shared - free) // room)).max()))
+
+
+class Offers:
+    """Single pieces and pairs from one bin that other bins may take, found by their length."""
+
+    def __init__(self, room: int):
+        self.by_length: list[list[tuple[int, ...]]] = [[] for _ in range(room + 1)]
+        self.held = 0  # bit n is set if something of length n is offered
+
+    def add(self, pieces: tuple[int, ...], length: int) -> None:
+        if length < len(self.by_length):
+            self.by_length[length].append(pieces)
+            self.held |= 1 << length
+
+    def longest(self, most: int, where: list[int], settled: list[bool]) -> tuple[int, tuple[int, ...]]:
+        """The longest offer up to a length; offers that have changed bins since are dropped."""
+        while found := self.held & ((1 << (most + 1)) - 1):
+            length = found.bit_length() - 1
+            stack = self.by_length[length]
+            while stack:
+                pieces = stack[-1]
+                if where[pieces[0]] == where[pieces[-1]] and not settled[where[pieces[0]]]:
+                    return length, pieces
+                stack.pop()
+            self.held &= ~(1 << length)
+        return 0, ()
+
+
+def exchange_pieces(bins: list[set[int]], lengths: list[int], room: int) -> int:
+    """Let bins, the fullest first, take pieces from less full ones; returns how many were emptied.
+
+    A bin takes one or two pieces of another bin for one of its own or for
+    none, whichever fills it most. The other bin is less full and loses as
+    much, so the sum of squared fills rises.
     """
-    fewest = -(-int(lengths.sum()) // room)
-    fill = [int(lengths[b].sum()) for b in bins]
-    count, changed = len(bins), True
-    while changed and count > fewest:
-        changed = False
-        underfull = sorted((k for k in range(len(bins)) if 0 < fill[k] < room), key=lambda k: fill[k])
-        for low in underfull:
-            for high in reversed(underfull):
-                if high == low or not fill[low] or fill[high] < fill[low]:
-                    continue
-                gain, given, taken = best_change(bins[high], bins[low], lengths, room - fill[high])
-                if gain:
-                    bins[high] = [k for k in bins[high] if k not in given] + taken
-                    bins[low] = [k for k in bins[low] if k not in taken] + given
-                    fill[high] += gain
-                    fill[low] -= gain
-                    changed = True
-            count -= not fill[low]
-            if count <= fewest:
+    fill = [sum(lengths[k] for k in b) for b in bins]
+    where = [0] * len(lengths)
+    settled = [f >= room for f in fill]
+    offers = Offers(room)
+
+    def offer(own: Iterable[int], others: Iterable[int]) -> None:
+        for k in own:
+            offers.add((k,), lengths[k])
+            for other in others:
+                if other != k:
+                    offers.add((k, other), lengths[k] + lengths[other])
+
+    for at, b in enumerate(bins):
+        for k in b:
+            where[k] = at
+        if not settled[at]:
+            # Pairs with a bin's longest pieces are enough: the others fit as they are.
+            offer(b, sorted(b, key=lambda k: -lengths[k])[:4])
+    emptied = 0
+    for high in sorted((k for k, f in enumerate(fill) if f < room), key=lambda k: -fill[k]):
+        settled[high] = True
+        while 0 < fill[high] < room:
+            gain, given, taken = 0, None, ()
+            for length, k in {0: None, **{lengths[k]: k for k in bins[high]}}.items():
+                found, pieces = offers.longest(min(length + room - fill[high], room), where, settled)
+                if found - length > gain:
+                    gain, given, taken = found - length, k, pieces
+            if not gain:
                 break
-    return [b for b in bins if b]
+            low = where[taken[0]]
+            for k in taken:
+                bins[low].remove(k)
+                bins[high].add(k)
+                where[k] = high
+            if given is not None:
+                bins[high].remove(given)
+                bins[low].add(given)
+                where[given] = low
+                offer([given], bins[low])
+            fill[high] += gain
+            fill[low] -= gain
+            emptied += not fill[low]
+    return emptied
+
+
+def local_search(bins: list[list[int]], lengths: np.ndarray, room: int = LENGTH) -> list[list[int]]:
+    """Exchange pieces between underfull bins until no more bins empty, or no fewer can hold all pieces."""
+    fewest, sizes = fewest_bins(lengths, room), lengths.tolist()
+    if len(bins) <= fewest:
+        return bins
+    held = [set(b) for b in bins]
+    while len(held) > fewest and exchange_pieces(held, sizes, room):
+        held = [b for b in held if b]
+    return [sorted(b) for b in held if b]
 
 
 def pack_pieces(pieces: DataFrame) -> DataFrame:
