@@ -2,14 +2,17 @@
 
 import collections
 import math
+import time
 import zlib
+from fractions import Fraction
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from fieldledger.llm.mixing import interleave_sources, period_order, whole_slots
-from fieldledger.llm.packing import best_fit, local_search, packed_sequences
+from fieldledger.llm.mixing import fair_order, interleave_sources
+from fieldledger.llm.packing import best_fit, fewest_bins, local_search, packed_sequences
 from fieldledger.llm.perplexity import score_texts
 from fieldledger.llm.webtext import main_texts, repeated_words
 
@@ -26,7 +29,7 @@ def test_word_model_counts_and_probabilities(corpus, documents):
     for r in got:
         mine = tokens[r.doc_id]
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(mine), sum(w in seen for w in mine), total)
-        assert math.isclose(r.base_score, sum(math.log10((seen[w] + 1) / ((total + 1) * (known + 1))) for w in mine), rel_tol=1e-9)
+        assert math.isclose(r.base_score, sum(math.log10((seen[w] + 1) / (total + known + 1)) for w in mine), rel_tol=1e-9)
         assert r.score < 0
     assert sum(r.score for r in got) > sum(r.base_score for r in got)
 
@@ -39,15 +42,20 @@ def test_word_model_prefers_known_pairs(documents):
     assert all(r.score < 0 for r in score_texts(docs, F.lit(False)).collect())
 
 
-def test_period_stays_within_one_block():
-    weights = [50, 20, 20, 5, 1]
-    slots = whole_slots(weights, 250)
-    done = [0] * 5
-    for now, (k, j) in enumerate(period_order(slots), 1):
-        assert done[k] == j
+@pytest.mark.parametrize("weights", [[0.7, 0.2, 0.0999, 0.0001], [1 / 3, 1 / 3, 1 / 3], [5, 1, 1e-6], [1.0]])
+def test_order_stays_within_one_block_of_the_exact_weights(weights):
+    exact = [Fraction(w) / sum(map(Fraction, weights)) for w in weights]
+    done = [0] * len(weights)
+    for now, (slot, k, j) in enumerate(fair_order(weights, [10_000] * len(weights))[:10_000]):
+        assert (slot, j) == (now, done[k])
         done[k] += 1
-        assert all(abs(now * s / 250 - d) < 1 for s, d in zip(slots, done))
-    assert done == slots
+        assert all(abs((now + 1) * w - d) < 1 for w, d in zip(exact, done))
+
+
+def test_order_goes_on_when_sources_end():
+    order = fair_order([0.9, 0.1], [3, 20])
+    assert sorted((k, j) for _, k, j in order) == [(0, j) for j in range(3)] + [(1, j) for j in range(20)]
+    assert [s for s, *_ in order] == sorted({s for s, *_ in order})
 
 
 def test_mixing_keeps_all_rows_and_follows_weights(documents):
@@ -110,6 +118,34 @@ def test_local_search_empties_bins():
     assert len(best_fit(np.array([7, 6, 5, 4, 3]), 10)) == 3
 
 
+def test_local_search_improves_on_best_fit():
+    deal, saved = np.random.default_rng(3), 0
+    for _ in range(300):
+        lengths = deal.integers(15, 60, 30)
+        start = best_fit(lengths, 100)
+        bins = local_search([list(b) for b in start], lengths, 100)
+        assert sorted(k for b in bins for k in b) == list(range(30)) and all(lengths[b].sum() <= 100 for b in bins)
+        assert fewest_bins(lengths, 100) <= len(bins) <= len(start)
+        saved += len(start) - len(bins)
+    assert saved > 0
+
+
+@pytest.mark.parametrize(("low", "high"), [(1025, 1500), (683, 720), (10, 900)])
+def test_many_pieces_pack_in_seconds(low, high):
+    lengths = np.random.default_rng(4).integers(low, high, 50_000)
+    began = time.monotonic()
+    bins = local_search(best_fit(lengths), lengths)
+    assert time.monotonic() - began < 30
+    assert sum(map(len, bins)) == 50_000 and all(lengths[b].sum() <= 2048 for b in bins)
+
+
+def test_very_long_white_space_packs(documents):
+    text = "a" + " " * 3_000_000 + "b"
+    got = packed_sequences(documents({1: text, 2: "b"})).collect()
+    assert sum(r.length for r in got if r.doc_id == 1) == 3_000_002  # the last space belongs to the word after it
+    assert len({r.sequence_id for r in got}) == -(-3_000_004 // 2048)
+
+
 def test_repeated_runs_match_brute_force():
     deal = np.random.default_rng(2)
     tokens, pages = deal.integers(0, 4, 300), np.repeat(np.arange(10), 30)
