@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fieldledger.functions.numbers import ratio
 from fieldledger.operators.filters import DELIVERY_TYPES, filter_business, filter_fips, filter_segment
+from fieldledger.operators.sizing import small_side
 
 # Dimensions a business summary can group by, with the output columns each adds.
 SUMMARY_DIMENSIONS = {
@@ -56,6 +57,10 @@ _GROUP_COLUMNS = {
 _PADDED = {"state_code": 2, "county_code": 3}
 
 
+# Range of the commodity codes of livestock and its products.
+LIVESTOCK_CODES = (800, 899)
+
+
 def business_summary(
     df: DataFrame,
     group_by: Sequence[str] = (),
@@ -67,12 +72,15 @@ def business_summary(
     cov_lvl: Sequence | None = None,
     delivery_type: str | None = None,
     comm_cat: str = "B",
+    groups: DataFrame | None = None,
 ) -> DataFrame:
     """Summary of business: participation, premium and loss totals.
 
     Year and quantity type are always keys; ``group_by`` adds dimensions and
     every filtered dimension is also a key; a county key implies the state
-    key. ``comm_cat`` only filters. Sums skip nulls; ``loss_ratio`` and
+    key. ``comm_cat`` only filters: 'S' keeps standard crops, 'L' livestock, by
+    the categories in ``groups`` (commodity_code, commodity_category) or else
+    by the code range of livestock. Sums skip nulls; ``loss_ratio`` and
     ``earn_prem_rate`` are ratios of the sums rounded half up to 2 places,
     0 when the denominator is 0 or null.
     """
@@ -99,7 +107,12 @@ def business_summary(
     df = filter_business(df, crops=crop, plans=plan, states=state, counties=county, coverage_levels=cov_lvl)
     if fips:
         df = filter_fips(df, fips)
-    df = filter_segment(df, delivery_type=delivery_type, comm_cat=comm_cat)
+    if groups is not None:
+        listed = groups.select("commodity_code", F.col("commodity_category").alias("_category")).dropDuplicates(["commodity_code"])
+        df = df.join(small_side(listed), "commodity_code", "left")
+    else:
+        df = df.withColumn("_category", F.when(F.col("commodity_code").between(*LIVESTOCK_CODES), "L").otherwise("S"))
+    df = filter_segment(df, delivery_type=delivery_type, comm_cat=comm_cat, category_col="_category")
 
     names = ["commodity_year"] + [c for d in dims for c in SUMMARY_DIMENSIONS[d]] + ["quantity_type"]
     keys = [F.col("commodity_year")]

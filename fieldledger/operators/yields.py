@@ -12,16 +12,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldledger.functions.numbers import parse_double, parse_int
-from fieldledger.functions.text import blank_to_null
 from fieldledger.schemas import POOL_KEYS
 
 YIELDS = ("yield_amount", "trended_yield_amount", "detrended_yield_amount")
 
 
+def trend_id() -> F.Column:
+    """The trend id exactly as written; an empty one is null."""
+    written = F.col("historical_yield_trend_id")
+    return F.when(written != "", written).alias("historical_yield_trend_id")
+
+
 def typed_offers(offers: DataFrame) -> DataFrame:
     """Offer rows with numeric codes and years and a null for an empty trend id."""
     cols = [parse_int(F.col(c)).alias(c) for c in ("commodity_year",) + POOL_KEYS]
-    return offers.select(*cols, blank_to_null(F.col("historical_yield_trend_id")).alias("historical_yield_trend_id"))
+    return offers.select(*cols, trend_id())
 
 
 def typed_trends(trends: DataFrame) -> DataFrame:
@@ -29,7 +34,7 @@ def typed_trends(trends: DataFrame) -> DataFrame:
     present = [y for y in YIELDS if y in trends.columns]
     return trends.select(
         parse_int(F.col("commodity_year")).alias("commodity_year"),
-        blank_to_null(F.col("historical_yield_trend_id")).alias("historical_yield_trend_id"),
+        trend_id(),
         parse_int(F.col("yield_year")).alias("yield_year"),
         *[parse_double(F.col(y)).alias(y) for y in present],
     )

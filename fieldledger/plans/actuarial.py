@@ -246,10 +246,10 @@ WITH o AS (
   SELECT DISTINCT TRY_CAST(trim(commodity_year) AS INTEGER) AS commodity_year,
     TRY_CAST(trim(state_code) AS INTEGER) AS state_code, TRY_CAST(trim(county_code) AS INTEGER) AS county_code,
     TRY_CAST(trim(commodity_code) AS INTEGER) AS commodity_code, TRY_CAST(trim(type_code) AS INTEGER) AS type_code,
-    TRY_CAST(trim(practice_code) AS INTEGER) AS practice_code, nullif(trim(historical_yield_trend_id), '') AS tid
-  FROM yield_offers WHERE nullif(trim(historical_yield_trend_id), '') IS NOT NULL
+    TRY_CAST(trim(practice_code) AS INTEGER) AS practice_code, nullif(historical_yield_trend_id, '') AS tid
+  FROM yield_offers WHERE nullif(historical_yield_trend_id, '') IS NOT NULL
 ), t AS (
-  SELECT TRY_CAST(trim(commodity_year) AS INTEGER) AS commodity_year, nullif(trim(historical_yield_trend_id), '') AS tid,
+  SELECT TRY_CAST(trim(commodity_year) AS INTEGER) AS commodity_year, nullif(historical_yield_trend_id, '') AS tid,
     TRY_CAST(trim(yield_year) AS INTEGER) AS yield_year,
     TRY_CAST(nullif(trim(yield_amount), '') AS DOUBLE) AS yield_amount,
     TRY_CAST(nullif(trim(trended_yield_amount), '') AS DOUBLE) AS trended_yield_amount,

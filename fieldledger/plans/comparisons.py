@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldledger.functions.numbers import MONEY, ratio
-from fieldledger.functions.text import blank_to_null
+from fieldledger.functions.text import blank_to_null, trim_edges
 from fieldledger.operators.yields import county_yield_history
 from fieldledger.plans.actuarial import COUNTY_YIELD_HISTORY_SQL
 from fieldledger.plans.livestock import livestock_drp, livestock_lgm
@@ -59,7 +59,7 @@ def audit_codes(detail: DataFrame, known: DataFrame, field: str, code: str, labe
     used = detail.groupBy("commodity_year", F.col(code).alias("code"), blank_to_null(F.col(label)).alias("label")).agg(
         F.count("*").alias("row_count"), total("liability_amount").alias("liabilities"), total("indemnity_amount").alias("indemnity")
     )
-    table = known.groupBy("commodity_year", F.col(code).alias("code")).agg(F.min(F.trim(known_label)).alias("expected_label"), F.lit(True).alias("found"))
+    table = known.groupBy("commodity_year", F.col(code).alias("code")).agg(F.min(trim_edges(F.col(known_label))).alias("expected_label"), F.lit(True).alias("found"))
     problem = F.when(F.col("found").isNull(), "unknown code").when(F.lower("label") != F.lower("expected_label"), "other label")
     audited = used.join(table, ["commodity_year", "code"], "left").withColumn("problem", problem).where("problem is not null")
     return audited.select(F.lit(field).alias("field"), "commodity_year", "code", "label", "problem", "expected_label", "row_count", "liabilities", "indemnity")

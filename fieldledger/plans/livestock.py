@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from fieldledger.functions.dates import file_date
 from fieldledger.functions.text import blank_to_null
 from fieldledger.operators import aggregates as agg
+from fieldledger.operators.asof import as_of_join
 from fieldledger.operators.lookups import add_commodity_names
-from fieldledger.operators.snapshots import select_snapshots
+from fieldledger.operators.snapshots import select_snapshots, snapshot_files, snapshots_on
 from fieldledger.operators.typing import (
     apply_positional_schema,
     apply_schema,
@@ -165,6 +166,80 @@ def lrp_price_series_report(spark: SparkSession, root: str) -> DataFrame:
     return lrp_price_series(livestock_actuarial_report(spark, root))
 
 
+QUOTE_KEYS = ("commodity_code", "type_code", "endorsement_length")
+
+
+def sale_quotes(sales: DataFrame, rate_rows: DataFrame) -> DataFrame:
+    """Price protection sales with the expected end value last published on or before the day of sale.
+
+    A day's quote is the mean over its files. ``value_gap`` is how far the
+    value in the sale lies from that quote, as a part of it.
+    """
+    quotes = typed_rate_rows(rate_rows).where("expected_end_value is not null").groupBy(*QUOTE_KEYS, F.col("file_date").alias("quoted_on"))
+    quotes = quotes.agg(F.avg("expected_end_value").alias("quoted_value"))
+    sold = sales.withColumn("_day", F.col("sales_effective_date").cast("date"))
+    quoted = as_of_join(sold, quotes, QUOTE_KEYS, "_day", "quoted_on", ["quoted_value"])
+    gap = F.round(F.try_divide("expected_end_value", "quoted_value") - 1, 6)
+    return quoted.select(
+        "reinsurance_year", "location_state_code", "location_county_code", *QUOTE_KEYS, "sales_effective_date",
+        "liability_amount", "expected_end_value", "quoted_on", "quoted_value", gap.alias("value_gap"),
+    )
+
+
+def sale_quotes_report(spark: SparkSession, root: str) -> DataFrame:
+    return sale_quotes(lrp_sales(spark, root), rate_rows(spark, root))
+
+
+def values_at_month_ends(sales: DataFrame, rate_rows: DataFrame) -> DataFrame:
+    """Expected end values as they stood at the end of every month with sales.
+
+    For each month end, each year's newest snapshot up to then counts. Files
+    are summed up once, before they are matched with the months.
+    """
+    months = sales.select(F.last_day(F.col("sales_effective_date").cast("date")).alias("month_end"))
+    chosen = snapshots_on(snapshot_files(rate_rows), months, "month_end")
+    values = typed_rate_rows(rate_rows).groupBy("source_file", "commodity_code").agg(
+        F.count("expected_end_value").alias("quotes"), F.avg("expected_end_value").alias("mean_value")
+    )
+    return chosen.join(values, "source_file").select("month_end", "year", "source_file", "file_date", "commodity_code", "quotes", "mean_value")
+
+
+def values_at_month_ends_report(spark: SparkSession, root: str) -> DataFrame:
+    return values_at_month_ends(lrp_sales(spark, root), rate_rows(spark, root))
+
+
+# Reference SQL (DuckDB) for sales against the value last quoted before them.
+_QUOTED_SQL = """
+SELECT TRY_CAST(trim(commodity_code) AS INTEGER) AS commodity_code, TRY_CAST(trim(type_code) AS INTEGER) AS type_code,
+  TRY_CAST(trim(endorsement_length) AS INTEGER) AS endorsement_length, source_file,
+  try_strptime(regexp_extract(source_file, '([0-9]{8})(_Qtr[0-9]+)?\\.zip$', 1), '%Y%m%d')::DATE AS file_date,
+  TRY_CAST(trim(expected_end_value) AS DOUBLE) AS v
+FROM lrp_rate_rows
+"""
+SALE_QUOTES_SQL = f"""
+WITH q AS (
+  SELECT commodity_code, type_code, endorsement_length, file_date AS quoted_on, avg(v) AS quoted_value
+  FROM ({_QUOTED_SQL}) WHERE v IS NOT NULL GROUP BY ALL
+)
+SELECT s.reinsurance_year, s.location_state_code, s.location_county_code, s.commodity_code, s.type_code, s.endorsement_length,
+  s.sales_effective_date, s.liability_amount, s.expected_end_value, q.quoted_on, q.quoted_value,
+  CASE WHEN q.quoted_value <> 0 THEN round(s.expected_end_value / q.quoted_value - 1, 6) END AS value_gap
+FROM lrp_sales s ASOF LEFT JOIN q ON s.commodity_code = q.commodity_code AND s.type_code = q.type_code
+  AND s.endorsement_length = q.endorsement_length AND s.sales_effective_date::DATE >= q.quoted_on
+"""
+
+# Reference SQL for the values as they stood at month ends.
+VALUES_AT_MONTH_ENDS_SQL = f"""
+WITH f AS (SELECT DISTINCT source_file, TRY_CAST(substr(source_file, 1, 4) AS INTEGER) AS year, file_date FROM ({_QUOTED_SQL})),
+m AS (SELECT DISTINCT last_day(sales_effective_date::DATE) AS month_end FROM lrp_sales WHERE sales_effective_date IS NOT NULL),
+c AS (
+  SELECT month_end, year, source_file, file_date FROM f JOIN m ON file_date <= month_end
+  QUALIFY row_number() OVER (PARTITION BY month_end, year ORDER BY file_date DESC, source_file) = 1
+)
+SELECT month_end, year, source_file, c.file_date, commodity_code, count(v) AS quotes, avg(v) AS mean_value
+FROM c JOIN ({_QUOTED_SQL}) USING (source_file) GROUP BY ALL
+"""
+
 # Reference SQL (DuckDB) for the livestock totals per reinsurance year and commodity.
 LIVESTOCK_TOTALS_SQL = """
 SELECT reinsurance_year, commodity_code,
