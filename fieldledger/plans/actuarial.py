@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import re
 import warnings
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from fieldledger.functions.numbers import parse_int
 from fieldledger.functions.text import blank_to_null
@@ -23,9 +21,10 @@ from fieldledger.operators.typing import (
     parse_date_columns,
     sanitize_text,
 )
-from fieldledger.session import list_dirs, new_output_dir, partition_values, path_exists
-from fieldledger.sources.storage import cluster_by_year, not_stored, read_stored, store_years
+from fieldledger.session import list_dirs, new_output_dir
+from fieldledger.sources.storage import cluster_by_year, not_stored, read_stored
 from fieldledger.sources.tables import read_table
+from fieldledger.sources.versions import describe_version, publish_years, read_levels, read_version, stored_years
 
 # Record codes of the actuarial tables this library ingests and their names.
 ACTUARIAL_TABLES = {
@@ -113,38 +112,29 @@ def clean_actuarial(df: DataFrame) -> DataFrame:
     return parse_date_columns(df)
 
 
-def _table_dir(root: str, code: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{code.lower()}_{name}"
+def add_years(typed: DataFrame, raw: DataFrame, path: str, key: str, year_col: str, names: tuple[str, ...] = ()) -> None:
+    """Publish the typed rows of new years with the category levels of all years so far."""
+    levels, held = category_levels(raw, key), read_levels(raw.sparkSession, path)
+    publish_years(typed, path, year_col, levels if held is None else merge_levels(held, levels), names)
 
 
 def write_compact(df: DataFrame, path: str, dataset_key: str, year_col: str = "commodity_year", years: Iterable[int] | None = None, overwrite: bool = False) -> DataFrame:
     """Store a table compactly, partitioned by year, with its category levels beside it.
 
     Safely numeric text becomes numbers and other text is made ASCII (see
-    ``compact_types``). Levels of each categorical text column go to
-    ``<path>/_levels``. Only years not yet stored are written unless
-    ``overwrite``; a rerun without overwrite changes nothing. A column keeps
-    one type over all loads (see ``store_years``) and levels are merged.
+    ``compact_types``). Only years not yet stored are written unless
+    ``overwrite``; a rerun without overwrite changes nothing. Each load
+    publishes a new version of the table at once (see ``sources.versions``),
+    so readers never see half a load, and a column has one type over all years.
     """
     spark = df.sparkSession
     if years is not None:
         df = df.filter(F.col(year_col).try_cast("int").isin([int(y) for y in years]))
     if not overwrite:
-        df = not_stored(df, blank_to_null(F.col(year_col)), partition_values(spark, path, year_col))
+        df = not_stored(df, blank_to_null(F.col(year_col)), stored_years(spark, path))
     if not df.isEmpty():
-        store_years(compact_types(df), path, year_col)
-        store_levels(df, dataset_key, path)
-    stored = spark.read.parquet(path)
-    schema = StructType([StructField(c, StringType()) if c == year_col else stored.schema[c] for c in df.columns])
-    return read_stored(spark, path, schema)
-
-
-def store_levels(df: DataFrame, dataset_key: str, path: str) -> None:
-    """Add the category levels of newly stored rows to those beside the table."""
-    levels, place = category_levels(df, dataset_key), f"{path}/_levels"
-    if path_exists(df.sparkSession, place):
-        levels = merge_levels(df.sparkSession.read.parquet(place), levels).checkpoint()
-    levels.write.mode("overwrite").parquet(place)
+        add_years(compact_types(df), df, path, dataset_key, year_col)
+    return read_version(spark, path).select(*df.columns)
 
 
 def write_compact_report(spark: SparkSession, root: str) -> DataFrame:
@@ -158,27 +148,27 @@ def ingest_actuarial(
     years: Iterable[int] | None = None,
     overwrite: bool = False,
     year_col: str = "commodity_year",
+    names: dict[str, str] | None = None,
 ) -> dict[str, str]:
     """Clean landed actuarial text tables into one stored table per record code.
 
-    ``tables`` maps a record code to its landed text rows. Each becomes a
-    gzip Parquet table partitioned by year at ``<out_root>/<code>_<name>``,
-    with category levels in ``_levels``. Years already stored are skipped
-    unless ``overwrite``, before any cleaning; a rerun without overwrite
-    changes nothing. Columns keep one type over all loads. Returns the folder
-    of each table.
+    ``tables`` maps a record code to its landed text rows, ``names`` a code to
+    the name its table can be found by. Each becomes a versioned gzip Parquet
+    table partitioned by year at ``<out_root>/<code>``, with its category
+    levels. Years already stored are skipped unless ``overwrite``, before any
+    cleaning; a rerun without overwrite changes nothing. Returns the folder of
+    each table, to be read with ``read_version``.
     """
-    out = {}
+    out, known = {}, {**ACTUARIAL_TABLES, **(names or {})}
     for code, raw in tables.items():
-        name = ACTUARIAL_TABLES.get(code.upper(), code.lower())
-        path = _table_dir(out_root, code, name)
+        path = f"{out_root.rstrip('/')}/{code.lower()}"
         year = parse_int(F.col(year_col))
         todo = raw if years is None else raw.filter(year.isin([int(y) for y in years]))
         if not overwrite:
-            todo = not_stored(todo, year, partition_values(raw.sparkSession, path, year_col))
+            todo = not_stored(todo, year, stored_years(raw.sparkSession, path))
         if not todo.isEmpty():
-            store_years(clean_actuarial(todo), path, year_col)
-            store_levels(todo, name, path)
+            name = known.get(code) or known.get(code.upper()) or code.lower()
+            add_years(clean_actuarial(todo), todo, path, name, year_col, names=(code, name))
         out[code.upper()] = path
     return out
 
@@ -187,36 +177,28 @@ def _norm(s: str) -> str:
     return s.replace("_", "").lower()
 
 
-def stored_actuarial_tables(spark: SparkSession, out_root: str) -> dict[str, str]:
-    """Record code -> table name of every stored actuarial table under ``out_root``."""
-    found = {}
-    for d in list_dirs(spark, out_root):
-        m = re.match(r"^([a-z][0-9]{5})_(.+)$", d)
-        if m:
-            found[m.group(1).upper()] = m.group(2)
-    return found
+def stored_actuarial_tables(spark: SparkSession, out_root: str) -> dict[str, list[str]]:
+    """Folder -> record code and names of every actuarial table stored under ``out_root``."""
+    paths = [f"{out_root.rstrip('/')}/{d}" for d in list_dirs(spark, out_root)]
+    return {p: table["names"] for p in paths if (table := describe_version(spark, p))}
 
 
-def scan_dataset(spark: SparkSession, out_root: str, dataset: str, years: Iterable[int] | None = None, year_col: str = "commodity_year") -> DataFrame:
+def scan_dataset(spark: SparkSession, out_root: str, dataset: str, years: Iterable[int] | None = None, version: int | None = None) -> DataFrame:
     """Read a stored actuarial table chosen by name or record code.
 
     Matching ignores case and underscores: an exact name or code wins, else a
     unique substring match; none or several is an error listing the
-    choices. Years prune partitions.
+    choices. Years prune partitions. ``version`` reads an earlier version.
     """
-    choices = stored_actuarial_tables(spark, out_root)
-    want = _norm(dataset)
-    exact = [c for c, n in choices.items() if want in (_norm(c), _norm(n))]
-    hits = exact or [c for c, n in choices.items() if want in _norm(c) or want in _norm(n)]
-    listing = ", ".join(f"{c} ({n})" for c, n in sorted(choices.items()))
-    if not hits:
-        raise ValueError(f"no stored table matches '{dataset}'; choices: {listing}")
-    if len(hits) > 1:
-        raise ValueError(f"'{dataset}' matches several tables: {sorted(hits)}; choices: {listing}")
-    code = hits[0]
-    df = spark.read.parquet(_table_dir(out_root, code, choices[code]))
+    choices, want = stored_actuarial_tables(spark, out_root), _norm(dataset)
+    listing = "; ".join(sorted(", ".join(names) for names in choices.values()))
+    hits = [p for p, names in choices.items() if want in map(_norm, names)]
+    hits = hits or [p for p, names in choices.items() if any(want in _norm(n) for n in names)]
+    if len(hits) != 1:
+        raise ValueError(f"'{dataset}' matches {'several stored tables' if hits else 'no stored table'}; choices: {listing}")
+    df = read_version(spark, hits[0], version)
     if years is not None:
-        df = df.filter(F.col(year_col).isin([int(y) for y in years]))
+        df = df.filter(F.col(describe_version(spark, hits[0], version)["year"]).isin([int(y) for y in years]))
     return df
 
 
@@ -230,7 +212,7 @@ def ingest_actuarial_report(spark: SparkSession, root: str) -> DataFrame:
     """Ingest both landed actuarial tables; return the stored trend table."""
     out_root = new_output_dir(spark, "actuarial")
     paths = ingest_actuarial({"A01115": trends(spark, root), "A00030": offers(spark, root)}, out_root)
-    return spark.read.parquet(paths["A01115"]).select(*TREND_COLUMNS)
+    return read_version(spark, paths["A01115"]).select(*TREND_COLUMNS)
 
 
 def scan_dataset_report(spark: SparkSession, root: str) -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldledger.functions.numbers import parse_double, parse_int
+from fieldledger.functions.text import snake_case_name
 from fieldledger.plans.actuarial import ingest_actuarial
 from fieldledger.session import new_output_dir
-from fieldledger.sources.archives import archive_inventory, archive_rows, member_date, named_field, warn_archives_without_text
+from fieldledger.sources.archives import archive_files, archive_inventory, archive_rows, dataset_name, member_date, named_field, warn_archives_without_text
 from fieldledger.sources.tables import read_table
 
 OFFER_CODES = ("state_code", "county_code", "commodity_code", "insurance_plan_code", "type_code", "practice_code")
@@ -27,8 +28,9 @@ def load_archives(lines: DataFrame, out_root: str, datasets: Iterable[str] | Non
 
     The lines are split once into a staging table with a folder per dataset;
     each dataset is then typed from its own folder. Columns that a file lacks
-    are null. Years already stored are skipped unless ``overwrite``. Returns
-    the folder of each table.
+    are null. Years already stored are skipped unless ``overwrite``. Tables
+    can be found by the names their files give them. Returns the folder of
+    each table, to be read with ``read_version``.
     """
     spark = lines.sparkSession
     warn_archives_without_text(lines)
@@ -42,7 +44,9 @@ def load_archives(lines: DataFrame, out_root: str, datasets: Iterable[str] | Non
         own = spark.read.schema(rows.drop("dataset_code").schema).parquet(f"{staged}/dataset_code={code}")
         names = [r.name for r in columns if r.dataset_code == code]
         tables[code] = own.select(F.col("archive_year").cast("string"), *[named_field(n).alias(n) for n in names if n != "archive_year"])
-    return ingest_actuarial(tables, out_root, overwrite=overwrite, year_col="archive_year")
+    titles = archive_files(lines, datasets).select("dataset_code", dataset_name(F.col("member")).alias("title")).dropna()
+    names = {r.dataset_code: snake_case_name(r.title) for r in titles.groupBy("dataset_code").agg(F.min("title").alias("title")).collect()}
+    return ingest_actuarial(tables, out_root, overwrite=overwrite, year_col="archive_year", names=names)
 
 
 def load_archives_report(spark: SparkSession, root: str) -> DataFrame:

@@ -67,20 +67,21 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return f"{storage_root(spark)}/fieldledger/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def _fs(spark: SparkSession, path: str):
+def open_path(spark: SparkSession, path: str):
+    """The file system that holds a path, and the path in its terms."""
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = open_path(spark, path)
     return bool(fs.exists(p))
 
 
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty if it does not exist)."""
-    fs, p = _fs(spark, path)
+    fs, p = open_path(spark, path)
     if not fs.exists(p):
         return []
     return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
@@ -92,7 +93,7 @@ def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     A partition folder counts only if it holds at least one data file, so a
     partial write that left an empty folder does not mark a year as stored.
     """
-    fs, p = _fs(spark, path)
+    fs, p = open_path(spark, path)
     if not fs.exists(p):
         return []
     out = []

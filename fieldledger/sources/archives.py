@@ -42,6 +42,11 @@ def dataset_code(member: Column) -> Column:
     return F.coalesce(*[F.nullif(F.regexp_extract(member, p, 0), F.lit("")) for p in (r"A[0-9]{5}", r"ADMLivestock[A-Za-z]*")])
 
 
+def dataset_name(member: Column) -> Column:
+    """What a file calls its table: the word after year and code, without a leading 'ADM'; null without one."""
+    return F.nullif(F.regexp_extract(member, r"^[0-9]{4}_(?:A[0-9]{5}_)?(?:ADM)?([A-Za-z]+)", 1), F.lit(""))
+
+
 def member_date(member: Column) -> Column:
     """Date in a file name, before an optional quarter."""
     return parse_yyyymmdd(F.regexp_extract(member, r"([0-9]{8})(_Qtr[0-9]+)?\.txt$", 1))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from fieldledger.operators import yields as Y
 from fieldledger.operators.filters import clean_state_rows, drop_empty
 from fieldledger.operators.reshape import extract_report_table
+from fieldledger.sources.versions import read_levels, read_version
 from fieldledger.operators.typing import apply_levels, category_levels, infer_types, normalize_keys
 from fieldledger.plans import actuarial, reports
 from tests.conftest import assert_same_as_sql
@@ -113,9 +114,9 @@ def test_category_levels_match_brute_force(spark):
 def test_ingest_rerun_changes_nothing(spark, scratch):
     tables = {"A01115": _trends(spark), "A00030": _offers(spark)}
     paths = actuarial.ingest_actuarial(tables, scratch)
-    first = spark.read.parquet(paths["A01115"]).count()
+    first = read_version(spark, paths["A01115"]).count()
     actuarial.ingest_actuarial(tables, scratch)
-    assert spark.read.parquet(paths["A01115"]).count() == first
+    assert read_version(spark, paths["A01115"]).count() == first
     t = actuarial.scan_dataset(spark, scratch, "Historical_Yield_TREND", years=[2021])
     assert t.count() == 3 and dict(t.dtypes)["historical_yield_trend_id"] == "string"
     assert actuarial.scan_dataset(spark, scratch, "a01115").count() == first
@@ -202,5 +203,5 @@ def test_write_compact_keeps_text_years(spark, scratch):
     types = dict(out.dtypes)
     assert types["commodity_year"] == "string" and types["yield_amount"] == "double"
     assert types["historical_yield_trend_id"] == "string" and out.count() == 5
-    levels = spark.read.parquet(f"{scratch}/compact/_levels")
+    levels = read_levels(spark, f"{scratch}/compact")
     assert levels.filter(F.col("column_name") == "historical_yield_trend_id").count() == 1

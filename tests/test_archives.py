@@ -7,6 +7,7 @@ import pytest
 from fieldledger.plans import comparisons as C
 from fieldledger.plans.archives import dairy_price_gap, load_archives, offer_terms, refresh_plan
 from fieldledger.sources.archives import archive_inventory
+from fieldledger.sources.versions import read_version
 
 from .conftest import assert_same_as_sql
 
@@ -40,11 +41,11 @@ def test_archives_are_stored_once_per_dataset(spark, crop_lines, scratch):
     with pytest.warns(UserWarning, match="layouts.zip"):
         paths = load_archives(crop_lines, scratch, ["A00030", "A01010"])
     assert set(paths) == {"A00030", "A01010"}
-    offers = spark.read.parquet(paths["A00030"])
+    offers = read_version(spark, paths["A00030"])
     assert offers.count() == 5 and {r.record_type_code for r in offers.collect()} == {None, "A"}
     assert offers.where("archive_year = 2022").first().commodity_code_2 is not None
     load_archives(crop_lines, scratch, ["A00030"])
-    assert spark.read.parquet(paths["A00030"]).count() == 5
+    assert read_version(spark, paths["A00030"]).count() == 5
 
 
 def test_inventory_counts_files_and_rows(crop_lines):

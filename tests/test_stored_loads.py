@@ -8,6 +8,7 @@ from fieldledger.operators.typing import infer_types
 from fieldledger.plans import breakdowns
 from fieldledger.plans.actuarial import ingest_actuarial, write_compact
 from fieldledger.sources.storage import export_table
+from fieldledger.sources.versions import read_levels, read_version
 from fieldledger.streaming.col_ingest import ingest_batch, read_ingested
 
 from .conftest import assert_same_as_sql
@@ -32,12 +33,12 @@ def test_later_loads_widen_types_and_keep_rows_without_year(spark, scratch, comp
             write_compact(trend(spark, rows), f"{scratch}/t", "trends")
         else:
             ingest_actuarial({"A01115": trend(spark, rows)}, scratch)
-    path = f"{scratch}/t" if compact else f"{scratch}/a01115_historical_yield_trend"
-    got = spark.read.parquet(path)
+    path = f"{scratch}/t" if compact else f"{scratch}/a01115"
+    got = read_version(spark, path)
     assert got.count() == 4 and {r.note for r in got.collect()} == set("abcd")
     assert dict(got.dtypes)["yield_amount"] == "string"
     assert {float(r.yield_amount) for r in got.where("note != 'd'").collect()} == {150.0, 7.0, 150.5}
-    levels = spark.read.parquet(f"{path}/_levels").where("column_name = 'note'").collect()
+    levels = read_levels(spark, path).where("column_name = 'note'").collect()
     assert sorted((r.level_no, r.level) for r in levels) == [(1, "a"), (2, "b"), (3, "c"), (4, "d")]
 
 
