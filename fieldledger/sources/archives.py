@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldledger.functions.dates import parse_yyyymmdd
+from fieldledger.functions.text import trim_edges
 
 
 def header_names(header: Column) -> Column:
@@ -63,19 +64,19 @@ def archive_files(lines: DataFrame, datasets: Iterable[str] | None = None) -> Da
 
 
 def archive_rows(lines: DataFrame, datasets: Iterable[str] | None = None) -> DataFrame:
-    """One row per data line: dataset_code, year, member, names and fields by position.
+    """One row per data line: dataset_code, year, archive, member, names and fields by position.
 
     Files without a header line and lines of white space only give no rows.
     """
     files = archive_files(lines, datasets)
     headers = files.where("line_no = 1").groupBy("archive", "member").agg(header_names(F.min("line")).alias("names"))
     rows = files.where((F.col("line_no") > 1) & F.col("line").rlike(r"\S"))
-    return rows.join(headers, ["archive", "member"]).select("dataset_code", "year", "member", "names", F.split("line", r"\|", -1).alias("fields"))
+    return rows.join(headers, ["archive", "member"]).select("dataset_code", "year", "archive", "member", "names", F.split("line", r"\|", -1).alias("fields"))
 
 
 def named_field(name: str) -> Column:
     """Text of the field with that name; null if the file lacks it or the value is empty or 'NA'."""
-    value = F.btrim(F.try_element_at("fields", F.nullif(F.array_position("names", name), F.lit(0)).cast("int")))
+    value = trim_edges(F.try_element_at("fields", F.nullif(F.array_position("names", name), F.lit(0)).cast("int")))
     return F.when(~value.isin("", "NA"), value)
 
 
