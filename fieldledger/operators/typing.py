@@ -74,6 +74,12 @@ def _is_text(df: DataFrame, c: str) -> bool:
     return dict(df.dtypes)[c] == "string"
 
 
+# Columns of digits with fewer distinct values per row are codes.
+FEW_VALUES = 0.1
+# Relative standard error of the sketched distinct counts.
+DISTINCT_ERROR = 0.02
+
+
 def profile_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Whether each text column can be stored as numbers without loss.
 
@@ -81,8 +87,9 @@ def profile_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> Data
     zero-padded digits; not if distinct non-blank values / rows < 0.1 and
     every non-blank value is plain digits; else yes if every non-blank value
     parses as a number (an all-blank column is numeric). Columns that are
-    already numeric are numeric. The distinct counts are exact: values are
-    reduced per (column, value) before counting.
+    already numeric are numeric. One pass decides all columns; distinct values
+    are counted with a sketch, and exactly only in columns so close to the
+    limit that the sketch's error could matter.
     """
     columns = list(columns or df.columns)
     text_cols = [c for c in columns if _is_text(df, c) and not never_numeric_name(c)]
@@ -94,26 +101,24 @@ def profile_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> Data
         elif never_numeric_name(c):
             verdict[c] = False
     if text_cols:
-        long = df.select(
-            F.explode(F.array(*[F.struct(F.lit(c).alias("k"), trim_edges(F.col(c)).alias("v")) for c in text_cols])).alias("p")
-        ).select("p.k", "p.v")
-        per_value = long.groupBy("k", "v").agg(F.count(F.lit(1)).alias("n"))
-        nonblank = F.col("v").isNotNull() & (F.col("v") != "")
-        prof = per_value.groupBy("k").agg(
-            F.sum("n").alias("rows"),
-            F.count(F.when(nonblank, 1)).alias("distinct"),
-            F.bool_or(F.coalesce(F.col("v").rlike(ZERO_PADDED), F.lit(False))).alias("padded"),
-            F.bool_and(F.when(nonblank, F.col("v").rlike(PLAIN_DIGITS))).alias("digits"),
-            F.bool_and(F.when(nonblank, F.col("v").rlike(NUMBER_PATTERN))).alias("parses"),
-        ).collect()
-        for r in prof:
-            if r["padded"]:
-                ok = False
-            elif r["rows"] and r["distinct"] / r["rows"] < 0.1 and r["digits"] is not False and r["distinct"] > 0:
-                ok = False
-            else:
-                ok = r["parses"] is not False
-            verdict[r["k"]] = ok
+        aggs = [F.count(F.lit(1)).alias("rows")]
+        for c in text_cols:
+            v = F.nullif(trim_edges(F.col(c)), F.lit(""))
+            aggs += [
+                F.approx_count_distinct(v, DISTINCT_ERROR).alias(f"{c}__distinct"),
+                F.coalesce(F.bool_or(v.rlike(ZERO_PADDED)), F.lit(False)).alias(f"{c}__padded"),
+                F.coalesce(F.bool_and(v.rlike(PLAIN_DIGITS)), F.lit(False)).alias(f"{c}__digits"),
+                F.coalesce(F.bool_and(v.rlike(NUMBER_PATTERN)), F.lit(True)).alias(f"{c}__parses"),
+            ]
+        prof = df.agg(*aggs).collect()[0].asDict()
+        share = {c: prof[f"{c}__distinct"] / (prof["rows"] or 1) for c in text_cols}
+        # Only digits without padding are told apart by their number of distinct values.
+        close = [c for c in text_cols if prof[f"{c}__digits"] and not prof[f"{c}__padded"] and abs(share[c] / FEW_VALUES - 1) < 8 * DISTINCT_ERROR]
+        for c in close:
+            share[c] = df.select(trim_edges(F.col(c)).alias("v")).where("v != ''").distinct().count() / prof["rows"]
+        for c in text_cols:
+            few = prof[f"{c}__digits"] and share[c] < FEW_VALUES
+            verdict[c] = not prof[f"{c}__padded"] and not few and prof[f"{c}__parses"]
     rows = [(c, verdict.get(c, True)) for c in columns]
     return spark.createDataFrame(rows, "column_name string, numeric boolean")
 
@@ -253,6 +258,21 @@ def sanitize_text(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
 
 _INT = r"^-?(0|[1-9][0-9]*)$"
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_LOGICAL = r"^(T|F|TRUE|FALSE|true|false)$"
+_ISO_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$"
+
+
+def is_logical(v: F.Column) -> F.Column:
+    return v.rlike(_LOGICAL)
+
+
+def is_iso_date(v: F.Column) -> F.Column:
+    return v.rlike(_ISO_DATE) & F.try_to_date(v, "yyyy-MM-dd").isNotNull()
+
+
+def iso_time(v: F.Column) -> F.Column:
+    """Wall-clock time written yyyy-MM-dd HH:mm:ss, or with a T for the blank; else null."""
+    return F.when(v.rlike(_ISO_TIME), F.replace(v, F.lit("T"), F.lit(" ")).try_cast("timestamp_ntz"))
 
 
 def infer_types(df: DataFrame, overrides: dict[str, str] | None = None, null_tokens: Sequence[str] = ("NA",), exclude_codes: bool = False) -> DataFrame:
@@ -261,8 +281,9 @@ def infer_types(df: DataFrame, overrides: dict[str, str] | None = None, null_tok
     Blank and ``null_tokens`` are null. Integer if every value is an optional
     minus and digits without a leading zero (bigint when a value exceeds the
     int range); double if every value is a decimal number and none is
-    zero-padded digits; date if every value is yyyy-MM-dd; else text. An
-    all-null column is text. ``overrides`` (column -> type) win; with
+    zero-padded digits; date if every value is yyyy-MM-dd; boolean if every
+    value is T, F, TRUE, FALSE, true or false; timestamp if every value is
+    yyyy-MM-dd HH:mm:ss (or with a T); else text. An all-null column is text. ``overrides`` (column -> type) win; with
     ``exclude_codes`` code-named columns stay text.
     """
     df = df.toDF(*unique_names([snake_case_name(c) for c in df.columns]))
@@ -280,7 +301,9 @@ def infer_types(df: DataFrame, overrides: dict[str, str] | None = None, null_tok
                 F.count(F.when(v.rlike(_INT) & v.try_cast("int").isNotNull(), 1)).alias(f"{c}__i32"),
                 F.count(F.when(v.rlike(DECIMAL_PATTERN), 1)).alias(f"{c}__dec"),
                 F.count(F.when(v.rlike(ZERO_PADDED), 1)).alias(f"{c}__pad"),
-                F.count(F.when(v.rlike(_ISO_DATE) & F.try_to_date(v, "yyyy-MM-dd").isNotNull(), 1)).alias(f"{c}__date"),
+                F.count(F.when(is_iso_date(v), 1)).alias(f"{c}__date"),
+                F.count(F.when(is_logical(v), 1)).alias(f"{c}__bool"),
+                F.count(iso_time(v)).alias(f"{c}__time"),
             ]
         prof = df.agg(*aggs).collect()[0].asDict()
         for c in text_cols:
@@ -293,6 +316,10 @@ def infer_types(df: DataFrame, overrides: dict[str, str] | None = None, null_tok
                 kinds[c] = "double"
             elif prof[f"{c}__date"] == n:
                 kinds[c] = "date"
+            elif prof[f"{c}__bool"] == n:
+                kinds[c] = "boolean"
+            elif prof[f"{c}__time"] == n:
+                kinds[c] = "timestamp_ntz"
             else:
                 kinds[c] = "string"
     if exclude_codes:
@@ -311,6 +338,10 @@ def infer_types(df: DataFrame, overrides: dict[str, str] | None = None, null_tok
             cols.append(v.alias(c))
         elif k == "date":
             cols.append(F.try_to_date(v, "yyyy-MM-dd").alias(c))
+        elif k == "boolean":
+            cols.append(F.when(is_logical(v), F.upper(v).startswith("T")).alias(c))
+        elif k == "timestamp_ntz":
+            cols.append(iso_time(v).alias(c))
         else:
             cols.append(parse_by_type(v, k).alias(c))
     return df.select(*cols)

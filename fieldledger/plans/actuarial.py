@@ -148,18 +148,18 @@ def ingest_actuarial(
     years: Iterable[int] | None = None,
     overwrite: bool = False,
     year_col: str = "commodity_year",
-    names: dict[str, str] | None = None,
+    names: dict[str, list[str]] | None = None,
 ) -> dict[str, str]:
     """Clean landed actuarial text tables into one stored table per record code.
 
     ``tables`` maps a record code to its landed text rows, ``names`` a code to
-    the name its table can be found by. Each becomes a versioned gzip Parquet
+    the names its table can be found by. Each becomes a versioned gzip Parquet
     table partitioned by year at ``<out_root>/<code>``, with its category
     levels. Years already stored are skipped unless ``overwrite``, before any
     cleaning; a rerun without overwrite changes nothing. Returns the folder of
     each table, to be read with ``read_version``.
     """
-    out, known = {}, {**ACTUARIAL_TABLES, **(names or {})}
+    out, known = {}, {**{c: [n] for c, n in ACTUARIAL_TABLES.items()}, **(names or {})}
     for code, raw in tables.items():
         path = f"{out_root.rstrip('/')}/{code.lower()}"
         year = parse_int(F.col(year_col))
@@ -167,8 +167,8 @@ def ingest_actuarial(
         if not overwrite:
             todo = not_stored(todo, year, stored_years(raw.sparkSession, path))
         if not todo.isEmpty():
-            name = known.get(code) or known.get(code.upper()) or code.lower()
-            add_years(clean_actuarial(todo), todo, path, name, year_col, names=(code, name))
+            called = known.get(code) or known.get(code.upper()) or [code.lower()]
+            add_years(clean_actuarial(todo), todo, path, called[0], year_col, names=(code, *called))
         out[code.upper()] = path
     return out
 
@@ -183,6 +183,15 @@ def stored_actuarial_tables(spark: SparkSession, out_root: str) -> dict[str, lis
     return {p: table["names"] for p in paths if (table := describe_version(spark, p))}
 
 
+def matching_tables(request: str, choices: dict[str, list[str]]) -> list[str]:
+    """Which tables a loosely written name means: those it names exactly, else those whose names contain it.
+
+    ``choices`` lists the names of each table. Case and underscores are ignored.
+    """
+    want = _norm(request)
+    return [t for t, names in choices.items() if want in map(_norm, names)] or [t for t, names in choices.items() if any(want in _norm(n) for n in names)]
+
+
 def scan_dataset(spark: SparkSession, out_root: str, dataset: str, years: Iterable[int] | None = None, version: int | None = None) -> DataFrame:
     """Read a stored actuarial table chosen by name or record code.
 
@@ -190,10 +199,9 @@ def scan_dataset(spark: SparkSession, out_root: str, dataset: str, years: Iterab
     unique substring match; none or several is an error listing the
     choices. Years prune partitions. ``version`` reads an earlier version.
     """
-    choices, want = stored_actuarial_tables(spark, out_root), _norm(dataset)
+    choices = stored_actuarial_tables(spark, out_root)
     listing = "; ".join(sorted(", ".join(names) for names in choices.values()))
-    hits = [p for p, names in choices.items() if want in map(_norm, names)]
-    hits = hits or [p for p, names in choices.items() if any(want in _norm(n) for n in names)]
+    hits = matching_tables(dataset, choices)
     if len(hits) != 1:
         raise ValueError(f"'{dataset}' matches {'several stored tables' if hits else 'no stored table'}; choices: {listing}")
     df = read_version(spark, hits[0], version)

@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldledger.functions.numbers import parse_double, parse_int
-from fieldledger.functions.text import snake_case_name
-from fieldledger.plans.actuarial import ingest_actuarial
+from fieldledger.plans.actuarial import ingest_actuarial, matching_tables
 from fieldledger.session import new_output_dir
-from fieldledger.sources.archives import archive_files, archive_inventory, archive_rows, dataset_name, member_date, named_field, warn_archives_without_text
+from fieldledger.sources.archives import archive_inventory, archive_rows, dataset_names, member_date, named_field, warn_archives_without_text
 from fieldledger.sources.tables import read_table
 
 OFFER_CODES = ("state_code", "county_code", "commodity_code", "insurance_plan_code", "type_code", "practice_code")
@@ -44,9 +43,7 @@ def load_archives(lines: DataFrame, out_root: str, datasets: Iterable[str] | Non
         own = spark.read.schema(rows.drop("dataset_code").schema).parquet(f"{staged}/dataset_code={code}")
         names = [r.name for r in columns if r.dataset_code == code]
         tables[code] = own.select(F.col("archive_year").cast("string"), *[named_field(n).alias(n) for n in names if n != "archive_year"])
-    titles = archive_files(lines, datasets).select("dataset_code", dataset_name(F.col("member")).alias("title")).dropna()
-    names = {r.dataset_code: snake_case_name(r.title) for r in titles.groupBy("dataset_code").agg(F.min("title").alias("title")).collect()}
-    return ingest_actuarial(tables, out_root, overwrite=overwrite, year_col="archive_year", names=names)
+    return ingest_actuarial(tables, out_root, overwrite=overwrite, year_col="archive_year", names=dataset_names(lines, datasets))
 
 
 def load_archives_report(spark: SparkSession, root: str) -> DataFrame:
@@ -56,6 +53,33 @@ def load_archives_report(spark: SparkSession, root: str) -> DataFrame:
     return archive_inventory(lines)
 
 
+#: Table names as users write them.
+TABLE_REQUESTS = ("base_RaTe", "a01010", "Price", "drp_daily_price", "LGM", "yield", "drp", "no_such_table")
+
+
+def find_tables(lines: DataFrame, requests: Iterable[str]) -> DataFrame:
+    """Which dataset each requested name or code means, with its years and rows.
+
+    ``candidates`` are the matching datasets, or all of them if none matches;
+    only a single match is described. The inventory has one row per dataset
+    and year, so names are compared on the driver.
+    """
+    spark, held = lines.sparkSession, archive_inventory(lines).groupBy("dataset_code").agg(F.array_sort(F.collect_set("year")).alias("years"), F.sum("row_count").alias("rows"))
+    tables = {r.dataset_code: (r.years, r.rows) for r in held.orderBy("dataset_code").collect()}
+    names = dataset_names(lines)
+    choices = {code: [code, *names.get(code, [])] for code in tables}
+    rows = []
+    for request in requests:
+        hits = matching_tables(request, choices)
+        one = hits[0] if len(hits) == 1 else None
+        rows.append((request, one, *(tables[one] if one else (None, None)), sorted(hits or tables)))
+    return spark.createDataFrame(rows, "request string, dataset_code string, years array<int>, row_count bigint, candidates array<string>")
+
+
+def find_tables_report(spark: SparkSession, root: str) -> DataFrame:
+    return find_tables(archive_lines(spark, root), TABLE_REQUESTS)
+
+
 def offer_terms(lines: DataFrame) -> DataFrame:
     """Base rate and prices of every insurance offer.
 

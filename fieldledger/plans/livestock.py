@@ -49,16 +49,17 @@ def livestock_lrp(sales: DataFrame) -> DataFrame:
     return with_program(sales, "LRP")
 
 
-def livestock_lines(lines: DataFrame, program: str, line_col: str = "line") -> DataFrame:
+def livestock_lines(lines: DataFrame, program: str, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed participation rows of a headerless DRP or LGM archive.
 
     ``lines`` holds one row per text line (see ``read_zip_lines``); fields are
     named and typed by the program's layout and the program is attached.
+    ``keep`` columns pass through first.
     """
     layouts = {"DRP": DRP_LAYOUT, "LGM": LGM_LAYOUT}
     if program not in layouts:
         raise ValueError(f"program must be one of {sorted(layouts)}")
-    typed = apply_positional_schema(clean_lines(lines, line_col), line_col, layouts[program])
+    typed = apply_positional_schema(clean_lines(lines, line_col), line_col, layouts[program], keep)
     return typed.withColumn("insurance_plan_abbreviation", F.lit(program))
 
 

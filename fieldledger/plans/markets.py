@@ -11,19 +11,12 @@ from pyspark.sql import functions as F
 from fieldledger.functions.dates import parse_yyyymmdd
 from fieldledger.functions.numbers import parse_double, parse_int
 from fieldledger.operators.lookups import add_commodity_names
-from fieldledger.sources.archives import archive_files, archive_rows, member_date, named_field
+from fieldledger.sources.archives import LIVESTOCK_NAMES, archive_files, archive_rows, member_date, named_field
 from fieldledger.sources.delimited import read_zip_members
 from fieldledger.sources.tables import read_table
 
 #: The datasets by name, with the code in their files' names.
-MARKET_DATASETS = {
-    "drp_draw": "A00831",
-    "drp_milk_yield": "A00832",
-    "drp_daily_price": "A00833",
-    "drp_actual_price": "A00834",
-    "drp_fmmo_pricing": "A00835",
-    "lgm": "ADMLivestockLgm",
-}
+MARKET_DATASETS = {name: code for code, name in LIVESTOCK_NAMES.items() if name != "lrp"}
 CODES = ("commodity_year", "commodity_code", "practice_code", "state_code", "month_number", "draw_number")
 VALUES = (
     "draw_value", "expected_milk_yield", "actual_milk_yield", "expected_class_iii_price", "expected_class_iv_price",

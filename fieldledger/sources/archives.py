@@ -17,6 +17,18 @@ from fieldledger.functions.dates import parse_yyyymmdd
 from fieldledger.functions.text import trim_edges
 
 
+#: Names of the livestock datasets by the code in their files' names; crop datasets are named by their files.
+LIVESTOCK_NAMES = {
+    "A00831": "drp_draw",
+    "A00832": "drp_milk_yield",
+    "A00833": "drp_daily_price",
+    "A00834": "drp_actual_price",
+    "A00835": "drp_fmmo_pricing",
+    "ADMLivestockLgm": "lgm",
+    "ADMLivestockLrp": "lrp",
+}
+
+
 def header_names(header: Column) -> Column:
     """Column names of a header line, by position: words in lower case joined by '_'.
 
@@ -43,9 +55,16 @@ def dataset_code(member: Column) -> Column:
     return F.coalesce(*[F.nullif(F.regexp_extract(member, p, 0), F.lit("")) for p in (r"A[0-9]{5}", r"ADMLivestock[A-Za-z]*")])
 
 
-def dataset_name(member: Column) -> Column:
-    """What a file calls its table: the word after year and code, without a leading 'ADM'; null without one."""
-    return F.nullif(F.regexp_extract(member, r"^[0-9]{4}_(?:A[0-9]{5}_)?(?:ADM)?([A-Za-z]+)", 1), F.lit(""))
+def dataset_names(lines: DataFrame, datasets: Iterable[str] | None = None) -> dict[str, list[str]]:
+    """Code of every dataset (or the given ones) with the names it goes by: a few rows, one per name."""
+    title = F.nullif(F.regexp_extract("member", r"_A[0-9]{5}_([^_.]+)", 1), F.lit(""))
+    found = archive_files(lines, datasets).select("dataset_code", title.alias("title")).distinct().orderBy("dataset_code", "title").collect()
+    names: dict[str, list[str]] = {}
+    for code, name in found:
+        known = LIVESTOCK_NAMES.get(code, name)
+        if known and known not in names.setdefault(code, []):
+            names[code].append(known)
+    return names
 
 
 def member_date(member: Column) -> Column:

@@ -48,7 +48,7 @@ def test_stored_tables_are_found_by_the_names_of_their_files(spark, scratch):
     assert bag(by_name.collect()) == bag(by_code.collect()) and by_code.count() == 2
     assert scan_dataset(spark, scratch, "drp_draw").first().draw_value == 4
     assert scan_dataset(spark, scratch, "lgm").first().expected_margin == 7
-    with pytest.raises(ValueError, match="several.*base_rate"):
+    with pytest.raises(ValueError, match="several.*BaseRate"):
         scan_dataset(spark, scratch, "a0")
 
 
