@@ -42,13 +42,17 @@ def duplicate_texts(docs: DataFrame, parts: int = PARTS) -> DataFrame:
     equal = Window.partitionBy("head", "part", "body")
     runs = dealt.select(
         "doc_id",
+        "part",
         F.sha2("body", 256).alias("text_sha256"),
         F.row_number().over(equal.orderBy(F.col("doc_id").desc_nulls_last())).alias("place"),
         F.count("*").over(equal).alias("size"),
     ).checkpoint()
-    heads = runs.where("place = 1").groupBy("text_sha256").agg(F.max("doc_id").alias("keep_id"), F.sum("size").alias("group_size"))
+    heads = runs.where("place = 1").select("text_sha256", "part", F.col("doc_id").alias("head"), "size")
+    whole = heads.groupBy("text_sha256").agg(F.max("head").alias("keep_id"), F.sum("size").alias("group_size"))
+    # Every part gets the result of its text, so copies are joined part by part.
+    answers = heads.select("text_sha256", "part").join(whole, "text_sha256")
     stays = (F.col("place") == 1) & F.col("doc_id").eqNullSafe(F.col("keep_id"))
-    return runs.join(heads, "text_sha256").select("doc_id", "keep_id", "group_size", stays.alias("kept"), "text_sha256")
+    return runs.join(answers, ["text_sha256", "part"]).select("doc_id", "keep_id", "group_size", stays.alias("kept"), "text_sha256")
 
 
 def without_copies(docs: DataFrame) -> DataFrame:
