@@ -14,7 +14,8 @@ import corpus_pipeline
 from fieldledger.llm.mixing import fair_order, interleave_sources
 from fieldledger.llm.packing import best_fit, fewest_bins, local_search, packed_sequences
 from fieldledger.llm.perplexity import score_texts
-from fieldledger.llm.webtext import main_texts, repeated_words
+from fieldledger.llm import webtext
+from fieldledger.llm.webtext import main_texts, shared_runs, suffix_array
 
 from .conftest import words_of
 
@@ -146,18 +147,40 @@ def test_very_long_white_space_packs(documents):
     assert len({r.sequence_id for r in got}) == -(-3_000_004 // 2048)
 
 
-def test_repeated_runs_match_brute_force():
+def test_suffix_array_matches_brute_force():
     deal = np.random.default_rng(2)
-    tokens, pages = deal.integers(0, 4, 300), np.repeat(np.arange(10), 30)
-    want = np.zeros(300, dtype=bool)
-    runs = collections.defaultdict(set)
-    at = [k for k in range(297) if pages[k] == pages[k + 3]]
-    for k in at:
-        runs[tuple(tokens[k : k + 4])].add(pages[k])
-    for k in at:
-        if len(runs[tuple(tokens[k : k + 4])]) > 1:
-            want[k : k + 4] = True
-    assert (repeated_words(tokens, pages) == want).all()
+    tokens, pages = deal.integers(0, 3, 300), np.repeat(np.arange(12), 25)
+    tokens[50:75] = tokens[100:125]  # a copied page
+    suffix = lambda k: tuple(tokens[k : (k // 25 + 1) * 25])
+    order, shared = suffix_array(tokens, pages)
+    assert [suffix(k) for k in order] == sorted(map(suffix, range(300)))
+    alike = lambda a, b: next((n for n, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+    assert shared.tolist() == [0, *(alike(suffix(a), suffix(b)) for a, b in zip(order, order[1:]))]
+    assert [len(x) for x in suffix_array(tokens[:0], pages[:0])] == [0, 0]
+
+
+def test_runs_count_each_page_once():
+    runs, n = shared_runs(["a b c d e f", "x a b c d e", "a b c d e a b c d e", "a b c d", ""])
+    assert sorted(n) == [1] * (len(n) - 1) + [3]
+
+
+def test_boilerplate_is_found_over_all_shards_of_a_host(spark, monkeypatch):
+    monkeypatch.setattr(webtext, "PAGES", 10)
+    # Made-up pages: a line on a third of them, in no shard often, and a passage that two pages quote.
+    quote = "<p>quoted words that only two of all these pages hold</p>"
+    rows = [(k, f"http://h/{k}", f"<p>own{k} text{k} number{k} of{k} page{k} {k}</p>" + ("<p>write to us at any time</p>" if k % 3 == 0 else "") + (quote if k < 2 else "")) for k in range(90)]
+    got = {r.page_id: r.text for r in main_texts(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert not any("write to us" in t for t in got.values()) and got[3] == "own3 text3 number3 of3 page3 3"
+    assert sum("quoted words that only two" in t for t in got.values()) == 2
+
+
+def test_pages_keep_their_articles_without_the_mark(spark, small):
+    pages = spark.read.parquet(f"{small}/pages.parquet")
+    words = lambda df: {r.page_id: collections.Counter(r.text.split()) for r in df.collect()}
+    want = words(main_texts(pages))
+    got = words(main_texts(pages.withColumn("html", F.regexp_replace("html", "(?i)</?(article|main)[^>]*>", ""))))
+    kept = sum((got[k] & w).total() for k, w in want.items()) / sum(w.total() for w in want.values())
+    assert kept > 0.98
 
 
 def test_web_text(spark):
