@@ -25,21 +25,37 @@ SHIFT = 2
 #: Share of a template's runs that a span must hold.
 LEAST_SHARE = 0.75
 
-#: Wording of common licence notices, by label.
+#: Wording of common licence notices, by label: short mentions and the published notices themselves.
 TEMPLATES = {
     "mit": (
         "Released under the MIT License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the Software), "
+        "to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, "
+        "and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions: "
+        "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
     ),
     "apache-2": (
         "Licensed under the Apache License, Version 2.0",
         "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+        "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an AS IS BASIS, "
+        "WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing permissions "
+        "and limitations under the License.",
     ),
     "gpl-3": (
         "licensed under the GNU General Public License, version 3",
         "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3",
     ),
-    "bsd": ("Redistribution and use in source and binary forms, with or without modification, are permitted",),
+    "bsd": (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted",
+        "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer "
+        "in the documentation and/or other materials provided with the distribution.",
+    ),
+    "isc": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies.",
+    ),
     "mpl-2": ("subject to the terms of the Mozilla Public License, v. 2.0",),
     "cc-by-nc": ("Licensed under CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"),
     "cc-by-sa": ("Licensed under CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"),
@@ -64,7 +80,7 @@ def phrase_places(words: Words, hashes: np.ndarray, phrase: str) -> np.ndarray:
 
 
 def count_phrases(docs: DataFrame) -> DataFrame:
-    """doc_id, n_words, n_base, first_word, last_word and found (labels) of every text."""
+    """doc_id, sum (checksum of the text), n_words, n_base, first_word, last_word and found (labels) of every text."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
@@ -82,17 +98,17 @@ def count_phrases(docs: DataFrame) -> DataFrame:
                 for row in np.unique(np.searchsorted(words.bounds, at, side="right") - 1):
                     found[row].append(label)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(words.counts), pa.array(np.diff(cuts)), pa.array(first, mask=none), pa.array(last, mask=none), pa.array(found, pa.list_(pa.string()))],
-                names=["doc_id", "n_words", "n_base", "first_word", "last_word", "found"],
+                [batch.column("doc_id"), batch.column("sum"), pa.array(words.counts), pa.array(np.diff(cuts)), pa.array(first, mask=none), pa.array(last, mask=none), pa.array(found, pa.list_(pa.string()))],
+                names=["doc_id", "sum", "n_words", "n_base", "first_word", "last_word", "found"],
             )
 
-    texts = docs.select("doc_id", "text")
+    texts = docs.select("doc_id", F.xxhash64("text").alias("sum"), "text")
     kind = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(count, f"doc_id {kind}, n_words bigint, n_base bigint, first_word bigint, last_word bigint, found array<string>")
+    return texts.mapInArrow(count, f"doc_id {kind}, sum bigint, n_words bigint, n_base bigint, first_word bigint, last_word bigint, found array<string>")
 
 
 def word_runs(docs: DataFrame) -> DataFrame:
-    """(doc_id, place, run): hash of every run of three words."""
+    """(doc_id, sum, place, run): hash of every run of three words."""
 
     def roll(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
@@ -100,11 +116,14 @@ def word_runs(docs: DataFrame) -> DataFrame:
             at = runs_inside(words.bounds, RUN)
             owner = words.text_of[at]
             runs = hash_runs(hash_words(words), RUN)[at].view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(owner)), pa.array(at - words.bounds[owner]), pa.array(runs)], names=["doc_id", "place", "run"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(pa.array(owner)), batch.column("sum").take(pa.array(owner)), pa.array(at - words.bounds[owner]), pa.array(runs)],
+                names=["doc_id", "sum", "place", "run"],
+            )
 
-    texts = docs.where("doc_id is not null").select("doc_id", "text")
+    texts = docs.where("doc_id is not null").select("doc_id", F.xxhash64("text").alias("sum"), "text")
     kind = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(roll, f"doc_id {kind}, place bigint, run bigint")
+    return texts.mapInArrow(roll, f"doc_id {kind}, sum bigint, place bigint, run bigint")
 
 
 def template_runs(spark: SparkSession, templates: dict[str, tuple[str, ...]]) -> DataFrame:
@@ -118,20 +137,24 @@ def template_runs(spark: SparkSession, templates: dict[str, tuple[str, ...]]) ->
 
 
 def notice_spans(docs: DataFrame, templates: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
-    """Copies of licence notices: doc_id, label, template, first_word, last_word, share.
+    """Copies of licence notices: doc_id, sum, label, template, first_word, last_word, share.
 
-    share is the part of the template's runs found in the span.
+    share is the part of the template's runs found in the span. Each place of
+    the template counts once, however often it is found, so neither repeated
+    rows nor repeated words make up for a missing part. Rows of one doc_id
+    with different texts are told apart by sum, the text's checksum.
     """
     known = template_runs(docs.sparkSession, templates or TEMPLATES)
+    text = ["doc_id", "sum", "label", "template", "runs"]
     votes = word_runs(docs).join(F.broadcast(known), "run").withColumn("diagonal", F.col("place") - F.col("at"))
-    lines = votes.groupBy("doc_id", "label", "template", "runs", "diagonal").agg(F.count("*").alias("votes"), F.min("place").alias("first"), F.max("place").alias("last"))
-    order = Window.partitionBy("doc_id", "template").orderBy("diagonal")
+    lines = votes.groupBy(*text, "diagonal").agg(F.collect_set("at").alias("places"), F.min("place").alias("first"), F.max("place").alias("last"))
+    order = Window.partitionBy("doc_id", "sum", "template").orderBy("diagonal")
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(order) > SHIFT, F.lit(True)).cast("int")
     merged = lines.withColumn("apart", apart).withColumn("span", F.sum("apart").over(order))
-    spans = merged.groupBy("doc_id", "label", "template", "runs", "span").agg(F.sum("votes").alias("votes"), F.min("first").alias("first_word"), (F.max("last") + RUN - 1).alias("last_word"))
-    share = F.least(F.lit(1.0), F.col("votes") / F.col("runs"))
+    found = F.size(F.array_distinct(F.flatten(F.collect_list("places"))))
+    spans = merged.groupBy(*text, "span").agg((found / F.col("runs")).alias("share"), F.min("first").alias("first_word"), (F.max("last") + RUN - 1).alias("last_word"))
     compact = F.col("last_word") - F.col("first_word") < 2 * (F.col("runs") + RUN)
-    return spans.withColumn("share", share).where((F.col("share") >= LEAST_SHARE) & compact).select("doc_id", "label", "template", "first_word", "last_word", "share")
+    return spans.where((F.col("share") >= LEAST_SHARE) & compact).select("doc_id", "sum", "label", "template", "first_word", "last_word", "share")
 
 
 def license_labels(docs: DataFrame) -> DataFrame:
@@ -141,11 +164,12 @@ def license_labels(docs: DataFrame) -> DataFrame:
     and last_word are the outermost; labels adds the notices found by voting.
     score is 1 where a phrase occurs, else the largest share of a template
     found. Null texts count as empty; rows without doc_id get the phrases
-    only. Other columns are ignored.
+    only. Repeated rows are each judged by their own text. Other columns are
+    ignored.
     """
-    found = notice_spans(docs).groupBy("doc_id").agg(F.collect_set("label").alias("copied"), F.max("share").alias("share"))
+    found = notice_spans(docs).groupBy("doc_id", "sum").agg(F.collect_set("label").alias("copied"), F.max("share").alias("share"))
     every = F.array_sort(F.array_union("found", F.coalesce("copied", F.array().cast("array<string>"))))
-    return count_phrases(docs).join(found, "doc_id", "left").select(
+    return count_phrases(docs).join(found, ["doc_id", "sum"], "left").select(
         "doc_id",
         "n_words",
         "n_base",
