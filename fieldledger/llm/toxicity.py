@@ -1,13 +1,11 @@
 """Toxicity of whole texts by their nearest labelled examples.
 
-Terms that go with the label are selected on a bounded set of labelled texts;
-how closely they must go with it is learned by trying the terms of some of
-these texts on the others.
-Texts are TF-IDF vectors over these terms; an inverted index holds the
-examples' postings in blocks with the largest weight of each term, so blocks
-that cannot reach the nearest examples are skipped and the result is exact.
-The examples' similarity-weighted votes are calibrated on the examples
-themselves, each judged by the others.
+Texts are TF-IDF vectors over all their terms, in which a term counts the more
+the closer it goes with the label. An inverted index holds the examples'
+postings in blocks with the largest weight of each term, so blocks that cannot
+hold one of the nearest examples are skipped and the result is exact. The
+examples' similarity-weighted votes are calibrated on the examples themselves,
+each part judged by what the others teach.
 """
 
 from __future__ import annotations
@@ -16,7 +14,6 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,36 +22,45 @@ from fieldledger.llm.words import ALNUM_BYTES, PRIME, distinct, hash_words, mix,
 from fieldledger.sources.tables import read_table
 
 NEIGHBOURS = 15
-BLOCK = 128
-#: Associations (chi-square) with the label from which a term may count, and the most terms kept.
-ASSOCIATIONS, MOST_TERMS = (4.0, 8.0, 12.0, 16.0, 24.0, 40.0, 80.0), 5000
-#: Parts of the examples on which the terms of the others are tried to choose among these.
-FOLDS = 3
+#: Examples in a block of the index, and blocks opened before bounds are compared.
+BLOCK, FIRST = 256, 2
+#: What a term counts that does not go with the label, against 1 for one that decides it alone.
+LEAST = 0.01
+#: Parts of the examples that are judged by the others, and the most examples judged.
+FOLDS, JUDGED = 3, 3000
 #: Score from which a text is called toxic.
 THRESHOLD = 0.7
 
 
 def text_terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, term hash and count of every distinct term of each text."""
+    """Text number, term hash and count of every distinct term of each text, by text."""
     words = split_words(column, word_bytes=ALNUM_BYTES)
     hashes, owner = hash_words(words).view(np.int64), words.text_of
     which, back = distinct(hashes.view(np.uint64) ^ mix(owner.astype(np.uint64) + PRIME))
-    return owner[which], hashes[which], np.bincount(back, minlength=len(which))
+    n = np.bincount(back, minlength=len(which))
+    order = np.argsort(owner[which], kind="stable")
+    return owner[which][order], hashes[which][order], n[order]
 
 
-def example_terms(docs: DataFrame, labels: DataFrame, usable: Column, rows: int) -> DataFrame:
-    """(doc_id, toxic, term, n) of so many labelled texts, chosen by hash."""
-    rated = labels.where(F.col("toxic").isNotNull() & usable).select("doc_id", "toxic", F.xxhash64("doc_id").alias("_deal"))
-    chosen = rated.orderBy("_deal", "toxic").limit(rows).dropDuplicates(["doc_id"]).drop("_deal")
+def example_texts(docs: DataFrame, labels: DataFrame, usable: Column, rows: int) -> DataFrame:
+    """(doc_id, toxic, terms, counts) of so many labelled texts, chosen by hash.
+
+    A document is toxic if any of its labels says so. Of several rows with one
+    doc_id, the largest text is read.
+    """
+    rated = labels.where(F.col("toxic").isNotNull() & usable).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    chosen = rated.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
             owner, terms, n = text_terms(batch.column("text"))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(owner)), batch.column("toxic").cast(pa.int32()).take(pa.array(owner)), pa.array(terms), pa.array(n)], names=["doc_id", "toxic", "term", "n"])
+            bounds = pa.array(np.searchsorted(owner, np.arange(batch.num_rows + 1)), pa.int32())
+            lists = [pa.ListArray.from_arrays(bounds, pa.array(values, pa.int64())) for values in (terms, n)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("toxic"), *lists], names=["doc_id", "toxic", "terms", "counts"])
 
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "toxic", "text")
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(F.max("toxic").alias("toxic"), F.max("text").alias("text"))
     kind = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(read, f"doc_id {kind}, toxic int, term bigint, n bigint")
+    return texts.mapInArrow(read, f"doc_id {kind}, toxic int, terms array<bigint>, counts array<bigint>")
 
 
 @dataclass
@@ -64,176 +70,167 @@ class Examples:
     ids: list
     toxic: np.ndarray
     terms: np.ndarray
-    idf: np.ndarray
+    worth: np.ndarray
+    slots: np.ndarray
+    block: np.ndarray
+    most: np.ndarray
+    cuts: np.ndarray
     owner: np.ndarray
     weight: np.ndarray
-    cuts: np.ndarray
-    most: np.ndarray
-    without: float
     steps: np.ndarray
     rates: np.ndarray
 
 
-def build_examples(ids: list, toxic: np.ndarray, row: np.ndarray, term: np.ndarray, n: np.ndarray, others: tuple[int, int]) -> Examples:
-    """Index examples that hold selected terms.
+def term_worth(toxic: np.ndarray, row: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """What each term counts: its inverse document frequency times its correlation with the label, LEAST if it has none.
 
-    row, term and n: example number, term hash and count of each posting;
-    others: number of examples without any selected term, and of the toxic
-    ones among them.
+    row and at: example and term number of each posting. One toxic text less
+    is counted for each term, as any text has terms that no other has.
+    """
+    total, bad = len(toxic), toxic.sum()
+    held = np.bincount(at).astype(float)
+    both = np.maximum(np.bincount(at, toxic[row]) - 1, 0)
+    gap = np.maximum(both * total - held * bad, 0)
+    return np.log1p(total / held) * (LEAST + gap / np.sqrt(np.maximum(held * (total - held) * bad * (total - bad), 1)))
+
+
+def build_examples(ids: list, toxic: np.ndarray, row: np.ndarray, term: np.ndarray, n: np.ndarray) -> Examples:
+    """Index examples; row, term and n: example number, term hash and count of each posting.
+
+    Each term has a slot for every block of examples that holds it, with its
+    largest weight there and its postings.
     """
     terms, at = np.unique(term, return_inverse=True)
-    idf = np.log1p((len(ids) + others[0]) / np.maximum(np.bincount(at, minlength=len(terms)), 1))
-    weight = (1 + np.log(n)) * idf[at]
+    worth = term_worth(toxic, row, at)
+    weight = (1 + np.log(n)) * worth[at]
     weight = weight / np.sqrt(np.bincount(row, weight**2, len(ids)))[row]
     order = np.lexsort((row, at))
-    at, row, weight = at[order], row[order], weight[order]
+    at, row, weight = at[order], row[order], weight[order].astype(np.float32)
     blocks = -(-len(ids) // BLOCK)
-    slot = at * blocks + row // BLOCK
-    cuts = np.searchsorted(slot, np.arange(len(terms) * blocks + 1))
-    most = np.zeros(len(terms) * blocks)
-    np.maximum.at(most, slot, weight)
-    without = (others[1] + 0.5) / (others[0] + 2)
-    examples = Examples(ids, toxic, terms, idf, row, weight, cuts, most.reshape(len(terms), blocks), without, np.zeros(0), np.zeros(0))
-    calibrate(examples, at, row, weight)
-    return examples
-
-
-def nearest(examples: Examples, terms: np.ndarray, weights: np.ndarray, k: int = NEIGHBOURS, skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
-    """The k examples of largest cosine (ties: the smaller number), blocks in order of their bounds."""
-    bound = weights @ examples.most[terms]
-    blocks = examples.most.shape[1]
-    found, near, last = np.zeros(0, dtype=np.int64), np.zeros(0), 0.0
-    for b in np.argsort(-bound, kind="stable"):
-        if bound[b] <= 0 or bound[b] < last * (1 - 1e-9):
-            break
-        total = np.zeros(BLOCK)
-        for t, w in zip(terms, weights, strict=True):
-            part = slice(examples.cuts[t * blocks + b], examples.cuts[t * blocks + b + 1])
-            total[examples.owner[part] - b * BLOCK] += w * examples.weight[part]
-        hit = np.flatnonzero(total)
-        hit = hit[hit + b * BLOCK != skip]
-        found, near = np.append(found, hit + b * BLOCK), np.append(near, total[hit])
-        if len(found) > k:
-            best = np.lexsort((found, -near.round(12)))[:k]
-            found, near = found[best], near[best]
-        last = near.min() if len(near) == k else 0.0
-    best = np.lexsort((found, -near.round(12)))
-    return found[best], near[best]
-
-
-def vote(examples: Examples, found: np.ndarray, near: np.ndarray) -> float:
-    """Share of toxic neighbours, each counted by its squared similarity."""
-    return float((near**2 @ examples.toxic[found]) / (near @ near)) if len(found) else -1.0
-
-
-def calibrate(examples: Examples, at: np.ndarray, row: np.ndarray, weight: np.ndarray, most: int = 3000) -> None:
-    """Learn which share of examples is toxic at each vote, never falling as the vote rises."""
-    order = np.argsort(row, kind="stable")
-    bounds = np.searchsorted(row[order], np.arange(len(examples.ids) + 1))
-    votes, truth = [], []
-    for k in range(0, len(examples.ids), max(1, len(examples.ids) // most)):
-        own = order[bounds[k] : bounds[k + 1]]
-        v = vote(examples, *nearest(examples, at[own], weight[own], skip=k))
-        if v >= 0:
-            votes.append(v)
-            truth.append(examples.toxic[k])
+    slot, cuts = np.unique(at * blocks + row // BLOCK, return_index=True)
+    return Examples(
+        ids,
+        toxic,
+        terms,
+        worth,
+        slots=np.searchsorted(slot, np.arange(len(terms) + 1) * blocks),
+        block=(slot % blocks).astype(np.int32),
+        most=np.maximum.reduceat(weight, cuts),
+        cuts=np.append(cuts, len(row)),
+        owner=row.astype(np.int32),
+        weight=weight,
+        steps=np.zeros(1),
+        rates=np.zeros(1),
+    )
+
+
+def spans(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """The numbers from each first up to before its last, one span after the other."""
+    sizes = last - first
+    return np.arange(sizes.sum()) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
+
+
+def nearest(examples: Examples, terms: np.ndarray, weights: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
+    """The k examples of largest cosine (ties: the smaller number) and their cosines.
+
+    The blocks with the highest bounds are opened first, then all others whose
+    bound reaches the k-th cosine found.
+    """
+    first, last = examples.slots[terms], examples.slots[terms + 1]
+    slot, own = spans(first, last), np.repeat(weights, last - first)
+    bound = np.bincount(examples.block[slot], own * examples.most[slot], -(-len(examples.ids) // BLOCK))
+    total = np.zeros(len(examples.ids))
+    k = min(k, len(total))
+    closed = bound > 0
+    opening = closed & (bound >= np.sort(bound)[-FIRST:][0])
+    while opening.any():
+        inside = opening[examples.block[slot]]
+        first, last = examples.cuts[slot[inside]], examples.cuts[slot[inside] + 1]
+        posting = spans(first, last)
+        total += np.bincount(examples.owner[posting], np.repeat(own[inside], last - first) * examples.weight[posting], len(total))
+        closed &= ~opening
+        opening = closed & (bound >= np.partition(total, -k)[-k] * (1 - 1e-9))
+    found = np.flatnonzero((total > 0) & (total >= np.partition(total, -k)[-k] - 1e-12))
+    found = found[np.lexsort((found, -total[found].round(12)))[:k]]
+    return found, total[found]
+
+
+def votes(examples: Examples, owner: np.ndarray, terms: np.ndarray, n: np.ndarray) -> Iterator[tuple[int, float, np.ndarray, np.ndarray]]:
+    """Text number, share of toxic neighbours (each counted by its squared cosine), neighbours and cosines.
+
+    owner, terms and n: text number, term hash and count of each term, by text.
+    Texts that share no term with the examples are left out.
+    """
+    at = np.minimum(np.searchsorted(examples.terms, terms), len(examples.terms) - 1)
+    hit = np.flatnonzero(examples.terms[at] == terms)
+    owner, at = owner[hit], at[hit]
+    weight = (1 + np.log(n[hit])) * examples.worth[at]
+    for part in np.split(np.arange(len(hit)), np.flatnonzero(np.diff(owner)) + 1) if len(hit) else []:
+        own = weight[part]
+        found, near = nearest(examples, at[part], own / np.sqrt(own @ own))
+        yield int(owner[part[0]]), float((near**2 @ examples.toxic[found]) / (near @ near)), found, near
+
+
+def calibrate(judged: list[tuple[float, float]]) -> tuple[np.ndarray, np.ndarray]:
+    """Votes and the share of toxic texts from each on, never falling as the vote rises; judged: vote and label of texts."""
     # Pool neighbouring votes until their rates rise (isotonic regression), with a mild prior at each end.
     pools: list[list[float]] = []
-    for v, y in sorted([(0.0, 0.0), (1.0, 1.0), *zip(votes, truth, strict=True)]):
+    for v, y in sorted([(0.0, 0.0), (1.0, 1.0), *judged]):
         pools.append([v, float(y), 1.0])
         while len(pools) > 1 and pools[-2][1] * pools[-1][2] >= pools[-1][1] * pools[-2][2]:
             _, y1, n1 = pools.pop()
             pools[-1][1] += y1
             pools[-1][2] += n1
-    examples.steps = np.array([p[0] for p in pools])
-    examples.rates = np.array([(p[1] + 0.05) / (p[2] + 0.1) for p in pools])
-
-
-def association(both: np.ndarray, held: np.ndarray, bad: int, total: int) -> np.ndarray:
-    """Chi-square of terms that held texts have, both of them toxic; 0 where toxic texts don't have a term more often."""
-    gap = both * total - held * bad
-    spread = held * (total - held) * float(bad * (total - bad))
-    return np.where((gap > 0) & (spread > 0), gap * gap * total / np.maximum(spread, 1), 0.0)
-
+    return np.array([p[0] for p in pools]), np.array([(p[1] + 0.05) / (p[2] + 0.1) for p in pools])
 
-def strongest(strength: np.ndarray, least: float) -> np.ndarray:
-    """Which terms reach the least strength and are among the most that are kept."""
-    chosen = np.zeros(len(strength), dtype=bool)
-    chosen[np.argsort(-strength, kind="stable")[:MOST_TERMS]] = True
-    return chosen & (strength >= least)
 
+def fit_examples(ids: list, toxic: np.ndarray, row: np.ndarray, term: np.ndarray, n: np.ndarray) -> Examples | None:
+    """Index examples and calibrate their votes; none if all have the same label or none has a term."""
+    if not 0 < toxic.sum() < len(toxic) or not len(row):
+        return None
+    part = np.arange(len(ids)) % FOLDS
+    chosen = np.arange(len(ids)) // FOLDS % -(-len(ids) // JUDGED) == 0
+    judged = []
+    for k in range(FOLDS):
+        others, own = np.flatnonzero(part != k), part[row] == k
+        if not 0 < toxic[others].sum() < len(others) or own.all():
+            continue
+        taught = build_examples(others.tolist(), toxic[others], np.searchsorted(others, row[~own]), term[~own], n[~own])
+        asked = own & chosen[row]
+        judged += [(vote, toxic[text]) for text, vote, _, _ in votes(taught, row[asked], term[asked], n[asked])]
+    examples = build_examples(ids, toxic, row, term, n)
+    examples.steps, examples.rates = calibrate(judged)
+    return examples
 
-def choose_association(toxic: np.ndarray, fold: np.ndarray, row: np.ndarray, at: np.ndarray, strengths: list[np.ndarray]) -> float:
-    """The association whose terms, selected without a text's own fold, best tell toxic texts from others (ties: the larger).
 
-    toxic and fold: of each example; row and at: example and term of each
-    posting; strengths: of each term without the texts of each fold.
-    """
-    told = []
-    for least in ASSOCIATIONS:
-        selected = np.array([strongest(strength, least) for strength in strengths])
-        holds = np.zeros(len(toxic), dtype=bool)
-        holds[row[selected[fold[row], at]]] = True
-        told.append(float(association(toxic[holds].sum(), holds.sum(), int(toxic.sum()), len(toxic))))
-    return max(a for a, t in zip(ASSOCIATIONS, told, strict=True) if t == max(told))
-
-
-def learn_examples(terms: DataFrame) -> Examples | None:
-    """Select terms and index the examples; none if no text is labelled or no term goes with the label."""
-    terms = terms.withColumn("fold", F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(FOLDS)).cast("int"))
-    texts = terms.groupBy("doc_id").agg(F.first("toxic").alias("toxic"), F.first("fold").alias("fold")).toPandas().sort_values("doc_id", ignore_index=True)
-    toxic, fold = texts["toxic"].to_numpy(dtype=float), texts["fold"].to_numpy()
-    total, bad = len(texts), int(toxic.sum())
-    if not 0 < bad < total:
-        return None
-    parts = [(F.sum(F.when(F.col("fold") == k, F.col("toxic")).otherwise(0)).alias(f"both{k}"), F.count(F.when(F.col("fold") == k, 1)).alias(f"held{k}")) for k in range(FOLDS)]
-    # A term that no toxic text has can't be selected.
-    counted = terms.groupBy("term").agg(*(c for part in parts for c in part)).where(" + ".join(f"both{k}" for k in range(FOLDS)) + " > 0").toPandas().sort_values("term", ignore_index=True)
-    both, held = (counted[[f"{name}{k}" for k in range(FOLDS)]].to_numpy(dtype=float) for name in ("both", "held"))
-    strength = association(both.sum(axis=1), held.sum(axis=1), bad, total)
-    without = [association(both.sum(axis=1) - both[:, k], held.sum(axis=1) - held[:, k], int(toxic[fold != k].sum()), int((fold != k).sum())) for k in range(FOLDS)]
-    useful = np.any([strongest(s, ASSOCIATIONS[0]) for s in (strength, *without)], axis=0)
-    if not useful.any():
-        return None
-    names = counted["term"].to_numpy()[useful]
-    strength, without = strength[useful], [s[useful] for s in without]
-    chosen = terms.sparkSession.createDataFrame(pd.DataFrame({"term": names}))
-    postings = terms.join(F.broadcast(chosen), "term").select("doc_id", "term", "n").toPandas().sort_values(["doc_id", "term"])
-    row, at, n = np.searchsorted(texts["doc_id"], postings["doc_id"]), np.searchsorted(names, postings["term"]), postings["n"].to_numpy()
-    inside = strongest(strength, choose_association(toxic, fold, row, at, without))[at]
-    if not inside.any():
-        return None
-    ids, own = np.unique(row[inside], return_inverse=True)
-    others = (total - len(ids), bad - int(toxic[ids].sum()))
-    return build_examples(texts["doc_id"].to_numpy()[ids].tolist(), toxic[ids], own, names[at[inside]], n[inside], others)
+def learn_examples(texts: DataFrame) -> Examples | None:
+    """Index the labelled texts of :func:`example_texts`."""
+    # In the order of a hash, so that neighbouring ids fall into different parts.
+    table = texts.orderBy(F.xxhash64("doc_id"), "doc_id").toArrow()
+    sizes = np.array([len(x) for x in table.column("terms")], dtype=np.int64)
+    flat = [np.concatenate([c.flatten().to_numpy() for c in table.column(name).chunks] or [np.zeros(0, np.int64)]) for name in ("terms", "counts")]
+    toxic = np.array(table.column("toxic").to_pylist(), dtype=float)
+    return fit_examples(table.column("doc_id").to_pylist(), toxic, np.repeat(np.arange(len(sizes)), sizes), *flat)
 
 
 def score_toxicity(docs: DataFrame, examples: Examples | None) -> DataFrame:
     """doc_id, score, predicted, neighbours and similarities of every text.
 
     score is the calibrated probability of the label; neighbours are the
-    examples that decided it. Texts without any selected term (null and empty
-    ones too) get the rate of examples without such terms; without examples
-    every score is 0. Other columns are ignored.
+    examples that decided it, of equally similar ones those that come first in
+    the index. Texts that share no term with the examples (null and empty ones
+    too) have no toxic neighbour and get the lowest score; without examples
+    every score is 0. Every row is scored by its own text, repeated ones too.
+    Other columns are ignored.
     """
 
     def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
-            score = np.full(batch.num_rows, examples.without if examples else 0.0)
+            score = np.full(batch.num_rows, examples.rates[0] if examples else 0.0)
             neighbours, similar = [[] for _ in score], [[] for _ in score]
-            if examples:
-                owner, terms, n = text_terms(batch.column("text"))
-                at = np.minimum(np.searchsorted(examples.terms, terms), len(examples.terms) - 1)
-                hit = np.flatnonzero(examples.terms[at] == terms)
-                hit = hit[np.argsort(owner[hit], kind="stable")]
-                owner, at = owner[hit], at[hit]
-                weight = (1 + np.log(n[hit])) * examples.idf[at]
-                for part in np.split(np.arange(len(hit)), np.flatnonzero(np.diff(owner)) + 1) if len(hit) else []:
-                    row, own = owner[part[0]], weight[part]
-                    found, near = nearest(examples, at[part], own / np.sqrt(own @ own))
-                    step = np.searchsorted(examples.steps, vote(examples, found, near), side="right") - 1
-                    score[row] = examples.rates[max(step, 0)]
-                    neighbours[row], similar[row] = [examples.ids[f] for f in found], near.tolist()
+            for row, vote, found, near in votes(examples, *text_terms(batch.column("text"))) if examples else []:
+                score[row] = examples.rates[np.searchsorted(examples.steps, vote, side="right") - 1]
+                neighbours[row], similar[row] = [examples.ids[f] for f in found], near.tolist()
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(score), pa.array((score >= THRESHOLD).astype(np.int32)), pa.array(neighbours, pa.list_(batch.column("doc_id").type)), pa.array(similar, pa.list_(pa.float64()))],
                 names=["doc_id", "score", "predicted", "neighbours", "similarities"],
@@ -251,7 +248,7 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 def toxicity_examples(docs: DataFrame, labels: DataFrame, rows: int = 8000) -> Examples | None:
     """Examples from at most so many labelled documents outside the held-out third."""
-    return learn_examples(example_terms(docs, labels, ~held_out(), rows))
+    return learn_examples(example_texts(docs, labels, ~held_out(), rows))
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:

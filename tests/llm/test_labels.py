@@ -124,9 +124,9 @@ def test_nearest_examples_match_all_cosines():
     vectors = vectors[vectors.any(axis=1)]
     row, term = np.nonzero(vectors)
     n = 1 + (vectors[row, term] * 9).astype(int)
-    examples = build_examples(list(range(len(vectors))), np.zeros(len(vectors)), row, term, n, (5, 1))
+    examples = build_examples(list(range(len(vectors))), (deal.random(len(vectors)) < 0.3).astype(float), row, term, n)
     dense = np.zeros(vectors.shape)
-    dense[row, term] = (1 + np.log(n)) * examples.idf[term]
+    dense[row, term] = (1 + np.log(n)) * examples.worth[term]
     dense /= np.linalg.norm(dense, axis=1, keepdims=True)
     for k in range(0, 100, 7):
         terms = np.flatnonzero(dense[k])
@@ -135,6 +135,20 @@ def test_nearest_examples_match_all_cosines():
         assert np.allclose(dense[found] @ dense[k], near)
 
 
+def test_toxicity_of_repeated_rows_ties_and_long_texts(spark, documents):
+    # "grumblefoot" stands for an insult; it is made up for this test.
+    texts = texts_in(ENGLISH + GERMAN, 60, 8)
+    rows = [(k, t + " grumblefoot" * (k % 3 == 0), None, None) for k, t in enumerate(texts)]
+    long = "garden " * 200_000
+    docs = documents([*rows, rows[0], (3, None, None, None), (None, "grumblefoot", None, None), (70, long, None, None), (71, long + "grumblefoot", None, None)])
+    # Document 0 has both labels, which makes it toxic.
+    labels = spark.createDataFrame([(k, int(k % 3 == 0)) for k in range(60)] + [(0, 0), (0, 1)], "doc_id bigint, toxic int")
+    first, second = ([tuple(r) for r in score_toxicity(docs.repartition(n), toxicity_examples(docs, labels)).orderBy("doc_id", "score").collect()] for n in (1, 4))
+    assert first == second and len(first) == 65
+    assert {r[0] for r in first if r[2]} == {None, 71, *range(0, 60, 3)}
+    assert [r[2] for r in first if r[0] == 3] == [0, 1] and score_toxicity(docs.where("false"), None).count() == 0
+
+
 def test_toxicity_without_labels(spark, documents):
     docs = documents({1: "text", 2: None})
     examples = toxicity_examples(docs, spark.createDataFrame([], "doc_id bigint, toxic int"))
