@@ -3,7 +3,8 @@
 Texts are TF-IDF vectors over all their terms, in which a term counts the more
 the closer it goes with the label. An inverted index holds the examples'
 postings in blocks with the largest weight of each term, so blocks that cannot
-hold one of the nearest examples are skipped and the result is exact. The
+hold one of the nearest examples are skipped and the result is exact. Terms
+that many examples hold are kept as a matrix, multiplied for many texts at once. The
 examples' similarity-weighted votes are calibrated on the examples themselves,
 each part judged by what the others teach.
 """
@@ -24,6 +25,8 @@ from fieldledger.sources.tables import read_table
 NEIGHBOURS = 15
 #: Examples in a block of the index, and blocks opened before bounds are compared.
 BLOCK, FIRST = 256, 2
+#: A term is common if more than one example in so many holds it; texts multiplied with the matrix of common terms at once.
+COMMON, AT_ONCE = 16, 64
 #: What a term counts that does not go with the label, against 1 for one that decides it alone.
 LEAST = 0.01
 #: Parts of the examples that are judged by the others, and the most examples judged.
@@ -71,6 +74,8 @@ class Examples:
     toxic: np.ndarray
     terms: np.ndarray
     worth: np.ndarray
+    number: np.ndarray
+    common: np.ndarray
     slots: np.ndarray
     block: np.ndarray
     most: np.ndarray
@@ -97,15 +102,21 @@ def term_worth(toxic: np.ndarray, row: np.ndarray, at: np.ndarray) -> np.ndarray
 def build_examples(ids: list, toxic: np.ndarray, row: np.ndarray, term: np.ndarray, n: np.ndarray) -> Examples:
     """Index examples; row, term and n: example number, term hash and count of each posting.
 
-    Each term has a slot for every block of examples that holds it, with its
-    largest weight there and its postings.
+    Common terms have a number and a row of weights. Every other term has a
+    slot for every block of examples that holds it, with its largest weight
+    there and its postings.
     """
     terms, at = np.unique(term, return_inverse=True)
     worth = term_worth(toxic, row, at)
     weight = (1 + np.log(n)) * worth[at]
     weight = weight / np.sqrt(np.bincount(row, weight**2, len(ids)))[row]
+    often = np.bincount(at, minlength=len(terms)) * COMMON > len(ids)
+    number = np.where(often, np.cumsum(often) - 1, -1)
+    common, inside = np.zeros((often.sum(), len(ids))), often[at]
+    common[number[at[inside]], row[inside]] = weight[inside]
     order = np.lexsort((row, at))
-    at, row, weight = at[order], row[order], weight[order].astype(np.float32)
+    order = order[~inside[order]]
+    at, row, weight = at[order], row[order], weight[order]
     blocks = -(-len(ids) // BLOCK)
     slot, cuts = np.unique(at * blocks + row // BLOCK, return_index=True)
     return Examples(
@@ -113,11 +124,13 @@ def build_examples(ids: list, toxic: np.ndarray, row: np.ndarray, term: np.ndarr
         toxic,
         terms,
         worth,
+        number,
+        common,
         slots=np.searchsorted(slot, np.arange(len(terms) + 1) * blocks),
         block=(slot % blocks).astype(np.int32),
         most=np.maximum.reduceat(weight, cuts),
         cuts=np.append(cuts, len(row)),
-        owner=row.astype(np.int32),
+        owner=row,
         weight=weight,
         steps=np.zeros(1),
         rates=np.zeros(1),
@@ -130,17 +143,18 @@ def spans(first: np.ndarray, last: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
 
 
-def nearest(examples: Examples, terms: np.ndarray, weights: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
+def nearest(examples: Examples, terms: np.ndarray, weights: np.ndarray, common: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
     """The k examples of largest cosine (ties: the smaller number) and their cosines.
 
-    The blocks with the highest bounds are opened first, then all others whose
-    bound reaches the k-th cosine found.
+    common: what common terms add to the cosine with each example; terms and
+    weights: the text's other terms. The blocks with the highest bounds are
+    opened first, then all others whose bound reaches the k-th cosine found.
     """
     first, last = examples.slots[terms], examples.slots[terms + 1]
     slot, own = spans(first, last), np.repeat(weights, last - first)
-    bound = np.bincount(examples.block[slot], own * examples.most[slot], -(-len(examples.ids) // BLOCK))
-    total = np.zeros(len(examples.ids))
-    k = min(k, len(total))
+    bound = np.maximum.reduceat(common, np.arange(0, len(common), BLOCK))
+    bound = bound + np.bincount(examples.block[slot], own * examples.most[slot], len(bound))
+    total, k = common.copy(), min(k, len(common))
     closed = bound > 0
     opening = closed & (bound >= np.sort(bound)[-FIRST:][0])
     while opening.any():
@@ -150,8 +164,10 @@ def nearest(examples: Examples, terms: np.ndarray, weights: np.ndarray, k: int =
         total += np.bincount(examples.owner[posting], np.repeat(own[inside], last - first) * examples.weight[posting], len(total))
         closed &= ~opening
         opening = closed & (bound >= np.partition(total, -k)[-k] * (1 - 1e-9))
-    found = np.flatnonzero((total > 0) & (total >= np.partition(total, -k)[-k] - 1e-12))
-    found = found[np.lexsort((found, -total[found].round(12)))[:k]]
+    # Rounded, so that the order in which products are added up does not show.
+    total = total.round(9)
+    found = np.flatnonzero((total > 0) & (total >= np.partition(total, -k)[-k]))
+    found = found[np.lexsort((found, -total[found]))[:k]]
     return found, total[found]
 
 
@@ -163,12 +179,22 @@ def votes(examples: Examples, owner: np.ndarray, terms: np.ndarray, n: np.ndarra
     """
     at = np.minimum(np.searchsorted(examples.terms, terms), len(examples.terms) - 1)
     hit = np.flatnonzero(examples.terms[at] == terms)
-    owner, at = owner[hit], at[hit]
-    weight = (1 + np.log(n[hit])) * examples.worth[at]
-    for part in np.split(np.arange(len(hit)), np.flatnonzero(np.diff(owner)) + 1) if len(hit) else []:
-        own = weight[part]
-        found, near = nearest(examples, at[part], own / np.sqrt(own @ own))
-        yield int(owner[part[0]]), float((near**2 @ examples.toxic[found]) / (near @ near)), found, near
+    texts, row = np.unique(owner[hit], return_inverse=True)
+    at, weight = at[hit], (1 + np.log(n[hit])) * examples.worth[at[hit]]
+    weight = weight / np.sqrt(np.bincount(row, weight**2))[row] if len(hit) else weight
+    number, bounds = examples.number[at], np.searchsorted(row, np.arange(len(texts) + 1))
+    for start in range(0, len(texts), AT_ONCE):
+        stop = min(start + AT_ONCE, len(texts))
+        part = np.arange(bounds[start], bounds[stop])
+        part = part[number[part] >= 0]
+        asked = np.zeros((stop - start, len(examples.common)))
+        asked[row[part] - start, number[part]] = weight[part]
+        for k, common in enumerate(asked @ examples.common, start):
+            own = np.arange(bounds[k], bounds[k + 1])
+            own = own[number[own] < 0]
+            found, near = nearest(examples, at[own], weight[own], common)
+            if len(found):
+                yield int(texts[k]), round(float((near**2 @ examples.toxic[found]) / (near @ near)), 9), found, near
 
 
 def calibrate(judged: list[tuple[float, float]]) -> tuple[np.ndarray, np.ndarray]:

@@ -11,7 +11,7 @@ from fieldledger.llm.chains import best_path, emissions, fit, marginals
 from fieldledger.llm.language import fit_languages, identify_languages, training_passages
 from fieldledger.llm.licenses import license_labels, notice_spans
 from fieldledger.llm.quality import fit_lines, rate_texts, training_lines
-from fieldledger.llm.toxicity import build_examples, nearest, score_toxicity, toxicity_examples
+from fieldledger.llm.toxicity import build_examples, score_toxicity, toxicity_examples, votes
 
 ENGLISH = "the house and the garden with old trees that they were walking through this morning".split()
 GERMAN = "das haus und der garten mit alten bäumen durch den sie heute morgen gegangen sind".split()
@@ -120,7 +120,7 @@ def test_toxicity_from_a_few_dozen_labels(spark, documents):
 
 def test_nearest_examples_match_all_cosines():
     deal = np.random.default_rng(1)
-    vectors = deal.random((700, 12)) * (deal.random((700, 12)) < 0.3)
+    vectors = deal.random((700, 24)) * (deal.random((700, 24)) < np.linspace(0.01, 0.4, 24))
     vectors = vectors[vectors.any(axis=1)]
     row, term = np.nonzero(vectors)
     n = 1 + (vectors[row, term] * 9).astype(int)
@@ -128,11 +128,14 @@ def test_nearest_examples_match_all_cosines():
     dense = np.zeros(vectors.shape)
     dense[row, term] = (1 + np.log(n)) * examples.worth[term]
     dense /= np.linalg.norm(dense, axis=1, keepdims=True)
-    for k in range(0, 100, 7):
-        terms = np.flatnonzero(dense[k])
-        found, near = nearest(examples, terms, dense[k, terms])
-        assert np.allclose(near, np.sort(dense @ dense[k])[::-1][:15])
-        assert np.allclose(dense[found] @ dense[k], near)
+    asked = range(0, 100, 7)
+    owner, term = np.nonzero(vectors[asked])
+    counts = 1 + (vectors[asked][owner, term] * 9).astype(int)
+    assert 0 < len(examples.common) < vectors.shape[1]
+    for k, (text, _, found, near) in enumerate(votes(examples, owner, term, counts)):
+        assert text == k and np.allclose(near, np.sort(dense @ dense[asked[k]])[::-1][:15])
+        assert np.allclose(dense[found] @ dense[asked[k]], near)
+    assert k == len(asked) - 1
 
 
 def test_toxicity_of_repeated_rows_ties_and_long_texts(spark, documents):
