@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -109,16 +110,18 @@ def build_examples(ids: list, toxic: np.ndarray, row: np.ndarray, term: np.ndarr
     terms, at = np.unique(term, return_inverse=True)
     worth = term_worth(toxic, row, at)
     weight = (1 + np.log(n)) * worth[at]
-    weight = weight / np.sqrt(np.bincount(row, weight**2, len(ids)))[row]
+    weight = (weight / np.sqrt(np.bincount(row, weight**2, len(ids)))[row]).astype(np.float32)
     often = np.bincount(at, minlength=len(terms)) * COMMON > len(ids)
     number = np.where(often, np.cumsum(often) - 1, -1)
-    common, inside = np.zeros((often.sum(), len(ids))), often[at]
+    common, inside = np.zeros((often.sum(), len(ids)), dtype=np.float32), often[at]
     common[number[at[inside]], row[inside]] = weight[inside]
     order = np.lexsort((row, at))
     order = order[~inside[order]]
     at, row, weight = at[order], row[order], weight[order]
     blocks = -(-len(ids) // BLOCK)
-    slot, cuts = np.unique(at * blocks + row // BLOCK, return_index=True)
+    slot = at * blocks + row // BLOCK
+    cuts = np.flatnonzero(np.diff(slot, prepend=-1))
+    slot = slot[cuts]
     return Examples(
         ids,
         toxic,
@@ -130,7 +133,7 @@ def build_examples(ids: list, toxic: np.ndarray, row: np.ndarray, term: np.ndarr
         block=(slot % blocks).astype(np.int32),
         most=np.maximum.reduceat(weight, cuts),
         cuts=np.append(cuts, len(row)),
-        owner=row,
+        owner=row.astype(np.int32),
         weight=weight,
         steps=np.zeros(1),
         rates=np.zeros(1),
@@ -183,13 +186,14 @@ def votes(examples: Examples, owner: np.ndarray, terms: np.ndarray, n: np.ndarra
     at, weight = at[hit], (1 + np.log(n[hit])) * examples.worth[at[hit]]
     weight = weight / np.sqrt(np.bincount(row, weight**2))[row] if len(hit) else weight
     number, bounds = examples.number[at], np.searchsorted(row, np.arange(len(texts) + 1))
+    matrix = examples.common.astype(float)
     for start in range(0, len(texts), AT_ONCE):
         stop = min(start + AT_ONCE, len(texts))
         part = np.arange(bounds[start], bounds[stop])
         part = part[number[part] >= 0]
         asked = np.zeros((stop - start, len(examples.common)))
         asked[row[part] - start, number[part]] = weight[part]
-        for k, common in enumerate(asked @ examples.common, start):
+        for k, common in enumerate(asked @ matrix, start):
             own = np.arange(bounds[k], bounds[k + 1])
             own = own[number[own] < 0]
             found, near = nearest(examples, at[own], weight[own], common)
@@ -224,19 +228,25 @@ def fit_examples(ids: list, toxic: np.ndarray, row: np.ndarray, term: np.ndarray
         taught = build_examples(others.tolist(), toxic[others], np.searchsorted(others, row[~own]), term[~own], n[~own])
         asked = own & chosen[row]
         judged += [(vote, toxic[text]) for text, vote, _, _ in votes(taught, row[asked], term[asked], n[asked])]
+        del taught
     examples = build_examples(ids, toxic, row, term, n)
     examples.steps, examples.rates = calibrate(judged)
     return examples
 
 
-def learn_examples(texts: DataFrame) -> Examples | None:
-    """Index the labelled texts of :func:`example_texts`."""
+def collect_examples(texts: DataFrame) -> tuple[list, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Ids and labels of the texts of :func:`example_texts`, and text number, term hash and count of each posting."""
     # In the order of a hash, so that neighbouring ids fall into different parts.
     table = texts.orderBy(F.xxhash64("doc_id"), "doc_id").toArrow()
-    sizes = np.array([len(x) for x in table.column("terms")], dtype=np.int64)
-    flat = [np.concatenate([c.flatten().to_numpy() for c in table.column(name).chunks] or [np.zeros(0, np.int64)]) for name in ("terms", "counts")]
+    sizes = pc.list_value_length(table.column("terms")).to_numpy()
+    flat = [pc.list_flatten(table.column(name)).to_numpy() for name in ("terms", "counts")]
     toxic = np.array(table.column("toxic").to_pylist(), dtype=float)
-    return fit_examples(table.column("doc_id").to_pylist(), toxic, np.repeat(np.arange(len(sizes)), sizes), *flat)
+    return table.column("doc_id").to_pylist(), toxic, np.repeat(np.arange(len(sizes), dtype=np.int32), sizes), flat[0], flat[1].astype(np.int32)
+
+
+def learn_examples(texts: DataFrame) -> Examples | None:
+    """Index the labelled texts of :func:`example_texts`."""
+    return fit_examples(*collect_examples(texts))
 
 
 def score_toxicity(docs: DataFrame, examples: Examples | None) -> DataFrame:
