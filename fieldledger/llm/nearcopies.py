@@ -33,6 +33,7 @@ from fieldledger.llm.words import (
     mix,
     runs_inside,
     small_batches,
+    spans,
     split_words,
     sums,
 )
@@ -46,6 +47,8 @@ SIMILAR = 75
 BANDS, ROWS = 32, 4
 #: Signature values compared at a time, and the posterior probability under which a pair is dropped.
 BATCH, MISS = 16, 1e-6
+#: Share from which two sets of short hashes are alike enough to be confirmed.
+ALIKE = SIMILAR / 100 - 0.01
 #: Members of a bucket compared in one task.
 SLICE = 2000
 
@@ -188,15 +191,43 @@ def shares_of(one: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
     return common / (len(one) + sizes - common)
 
 
+def rare_partners(sets: list[np.ndarray], asks: np.ndarray, here: np.ndarray, least: float) -> Iterator[tuple[int, np.ndarray]]:
+    """Every set that asks, with the sets that are here and may share at least that part of the union with it.
+
+    Members are ranked by how few of the sets hold them. Of two sets that are
+    alike enough, the smaller one has one of its few rarest members among the
+    somewhat more rarest ones of the larger, so all other pairs are ruled out
+    without a look at them. Sets that share a template, but not enough else,
+    have only members of their own there.
+    """
+    sizes = np.array([len(x) for x in sets])
+    owner, starts = np.repeat(np.arange(len(sets)), sizes), np.cumsum(sizes) - sizes
+    _, member, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    member = member[np.lexsort((member, held[member], owner))]
+    rank = np.arange(len(member)) - starts[owner]
+    few, more = (sizes - np.ceil(share * sizes).astype(np.int64) + 1 for share in (2 * least / (1 + least), least))
+    lists = []
+    for own, other in ((more, few), (few, more)):
+        listed = np.flatnonzero(here[owner] & (rank < other[owner]))
+        listed = listed[np.argsort(member[listed], kind="stable")]
+        lists.append((own, member[listed], owner[listed]))
+    for k in np.flatnonzero(asks):
+        found = []
+        for own, listed, holder in lists:
+            wanted = member[starts[k] : starts[k] + own[k]]
+            found.append(holder[spans(np.searchsorted(listed, wanted), np.searchsorted(listed, wanted, side="right"))])
+        yield k, np.unique(np.concatenate(found))
+
+
 def likeliest_links(members: DataFrame, signed: DataFrame, sets: DataFrame, linked: DataFrame, asking: DataFrame | None) -> DataFrame:
     """Pairs (a, b) that share a bucket, lie in different components and look similar enough.
 
     In each bucket, one component holds the most texts; every other text is
     compared with all texts of other components. Buckets are dealt out in
-    slices, each with a copy of those other texts. A pair that shares several
-    buckets is compared in the first of them only. Each of those other texts
-    names its most similar partner in a slice; if no text has one, no pair of
-    components is linked. asking: the texts (id) that were linked by the last
+    slices, each with a copy of those other texts. Only texts that share a rare
+    shingle are compared, and a pair that shares several buckets in the first of
+    them only. Each of those other texts names its most similar partner in a
+    slice; if no text has one, no pair of components is linked. asking: the texts (id) that were linked by the last
     such search. Only they can have further partners, as components only grow.
     """
     placed = members.join(linked, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
@@ -219,16 +250,15 @@ def likeliest_links(members: DataFrame, signed: DataFrame, sets: DataFrame, link
         key, ids, component = column("key")[0], column("id"), column("component")
         bands, marks = column("bands"), as_rows(table.column("marks"), np.uint8, BANDS * ROWS)
         sets = [np.frombuffer(x, np.uint32) for x in table.column("set").to_pylist()]
-        asks, here = column("asks"), np.flatnonzero(column("own") == column("slice"))
         place = int(np.flatnonzero(bands[0] == key)[0])
         found = []
-        for k in np.flatnonzero(asks):
-            others = here[component[here] != component[k]]
+        for k, others in rare_partners(sets, column("asks"), column("own") == column("slice"), ALIKE):
+            others = others[component[others] != component[k]]
             others = others[plausible(np.broadcast_to(marks[k], (len(others), marks.shape[1])), marks[others])]
             others = others[~(bands[others, :place] == bands[k, :place]).any(axis=1)]
             if len(others):
                 share = shares_of(sets[k], [sets[n] for n in others])
-                others = others[[share.argmax()]] if share.max() > SIMILAR / 100 - 0.01 else others[:0]
+                others = others[[share.argmax()]] if share.max() >= ALIKE else others[:0]
             found.append(np.stack([np.minimum(ids[others], ids[k]), np.maximum(ids[others], ids[k])]))
         a, b = np.concatenate(found, axis=1) if found else np.zeros((2, 0), dtype=ids.dtype)
         return pa.table({"a": a, "b": b})

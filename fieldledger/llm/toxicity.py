@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldledger.llm.words import ALNUM_BYTES, PRIME, distinct, hash_words, mix, small_batches, split_words
+from fieldledger.llm.words import ALNUM_BYTES, PRIME, distinct, hash_words, mix, small_batches, spans, split_words
 from fieldledger.sources.tables import read_table
 
 NEIGHBOURS = 15
@@ -140,12 +140,6 @@ def build_examples(ids: list, toxic: np.ndarray, row: np.ndarray, term: np.ndarr
     )
 
 
-def spans(first: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """The numbers from each first up to before its last, one span after the other."""
-    sizes = last - first
-    return np.arange(sizes.sum()) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
-
-
 def nearest(examples: Examples, terms: np.ndarray, weights: np.ndarray, common: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
     """The k examples of largest cosine (ties: the smaller number) and their cosines.
 

@@ -9,7 +9,7 @@ import numpy as np
 
 from fieldledger.llm.exactdedup import duplicate_texts, without_copies
 from fieldledger.llm.graphs import components
-from fieldledger.llm.nearcopies import fewest_matches, near_copies, plausible, signatures
+from fieldledger.llm.nearcopies import fewest_matches, near_copies, plausible, rare_partners, signatures
 
 from .conftest import words_of
 
@@ -123,6 +123,36 @@ def test_unrelated_long_texts_are_pruned(documents):
     assert plausible(left, right).tolist() == [19]
 
 
+def test_similar_sets_are_found_by_rare_members():
+    deal = np.random.default_rng(8)
+    base = deal.integers(0, 2**32, 80, dtype=np.uint32)
+    edited = [np.append(base[deal.permutation(80)[: 80 - n]], deal.integers(0, 2**32, n, dtype=np.uint32)) for n in deal.integers(0, 25, 60)]
+    sets = [np.sort(s) for s in [*edited, base[:1], base[:5]]]
+    here = np.arange(len(sets)) % 3 > 0
+    partners = dict(rare_partners(sets, ~here | (np.arange(len(sets)) > 9), here, 0.74))
+    assert len(partners) > 50
+    for a, found in partners.items():
+        common = np.array([len(np.intersect1d(sets[a], two)) for two in sets])
+        alike = common >= 0.74 * (len(sets[a]) + np.array([len(two) for two in sets]) - common)
+        assert set(np.flatnonzero(alike & here)) <= set(found) <= set(np.flatnonzero(here))
+
+
+def templated_pages(n, seed=5):
+    """Pages that share some 69 % of their shingles, too few for a link."""
+    deal = random.Random(seed)
+    frame = " ".join(f"frame{k}" for k in range(170))
+    return {k: f"{frame} " + " ".join(f"own{deal.randrange(10**9)}" for _ in range(36)) for k in range(n)}
+
+
+def test_templated_pages_are_ruled_out_unseen(documents):
+    pages = templated_pages(300)
+    hashed = {}
+    sets = [np.array(sorted(hashed.setdefault(s, len(hashed)) for s in shingle_set(text))) for text in pages.values()]
+    every = np.ones(len(sets), dtype=bool)
+    assert all(found.tolist() == [k] for k, found in rare_partners(sets, every, every, 0.74))
+    assert all(r.kept for r in near_copies(documents(pages)).collect())
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(k, k + 1) for k in range(1, 30)] + [(100, 100 + k) for k in range(1, 50)] + [(7, 7), (None, 3)]
     got = {r.id: r.component for r in components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
