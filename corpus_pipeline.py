@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldledger.llm.exactdedup import without_copies
+from fieldledger.llm.graphs import free_unused_files
 from fieldledger.llm.mixing import interleave_sources
 from fieldledger.llm.nearcopies import near_copies
 from fieldledger.llm.packing import packed_sequences
@@ -65,10 +66,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, root: str) -> DataFrame:
-    """Apply all stages to the documents under root, each stored in the shared folder before the next."""
+    """Apply all stages to the documents under root, each stored in the shared folder before the next.
+
+    What a stage leaves behind (shuffle files, broadcasts, the driver's heap) is freed before the next one.
+    """
     docs = read_table(spark, root, "documents")
     for name, stage in STAGES:
         path = new_output_dir(spark, name.replace(" ", "-"))
         stage(spark, docs, root).write.parquet(path)
         docs = spark.read.parquet(path)
+        free_unused_files(spark)
     return docs
