@@ -3,10 +3,12 @@
 import collections
 import math
 import time
+import tracemalloc
 import zlib
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ import corpus_pipeline
 from fieldledger.llm.mixing import fair_order, interleave_sources
 from fieldledger.llm.packing import best_fit, fewest_bins, local_search, packed_sequences
 from fieldledger.llm.perplexity import score_texts
-from fieldledger.llm import webtext
+from fieldledger.llm import perplexity, webtext
 from fieldledger.llm.webtext import main_texts, shared_runs, suffix_array
 
 from .conftest import words_of
@@ -43,6 +45,30 @@ def test_word_model_prefers_known_pairs(documents):
     assert all(r.score < 0 for r in score_texts(docs, F.lit(False)).collect())
 
 
+def test_word_model_blocks_need_little_memory():
+    # Made-up words, drawn so that most pairs of neighbours are new.
+    words = np.random.default_rng(3).integers(0, 10**5, (2000, 500)).astype(str)
+    texts = pa.table({"text": [" ".join(w) for w in words], "trains": [k % 3 > 0 for k in range(2000)]})
+    tracemalloc.start()
+    block = perplexity.Block(texts)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(block.before) == 2000 * 501
+    assert most < 80 * len(block.before)
+
+
+def test_word_model_counts_keys_like_a_counter():
+    deal = np.random.default_rng(4)
+    for keys in (deal.integers(0, 2**48, 3000)[deal.integers(0, 3000, 9000)], np.full(5, 7), np.array([2**56 - 1, 0, 0], dtype=np.uint64)):
+        n = deal.integers(0, 9, len(keys))
+        want = collections.Counter()
+        for key, k in zip(keys.tolist(), n.tolist()):
+            want[key] += k
+        found, sums, at = perplexity.count_keys(keys, n)
+        assert found.tolist() == sorted(want) and dict(zip(found.tolist(), sums.tolist())) == want
+        assert (found[at] == keys).all()
+
+
 @pytest.mark.parametrize("weights", [[0.7, 0.2, 0.0999, 0.0001], [1 / 3, 1 / 3, 1 / 3], [5, 1, 1e-6], [1.0]])
 def test_order_stays_within_one_block_of_the_exact_weights(weights):
     exact = [Fraction(w) / sum(map(Fraction, weights)) for w in weights]
