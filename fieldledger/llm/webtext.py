@@ -1,15 +1,18 @@
 """Main text of web pages, with boilerplate found by suffix arrays of each host.
 
-A page's markup is read into text blocks. Where the page marks its article,
-the article's blocks are its text. Elsewhere, the token streams of a host's
-pages are put one after another and their suffixes sorted: neighbours that
-begin alike are runs of words that several pages hold. Runs on a clear share
-of the host's pages are boilerplate; only the words between them are kept, so
-a passage that a few pages quote stays. Blocks that the markup itself sets
-apart (menus, footers, adverts and the like) are never text.
-
-A large host is sorted in shards. Each shard counts the pages of its runs, and
-Spark adds these counts up over the whole host.
+A page's markup is read into text blocks. Blocks that the markup itself sets
+apart (menus, footers, adverts and the like) are never text. The token streams
+of all pages of a host are put one after another and their suffixes sorted:
+neighbours that begin alike are runs of words that several pages hold. Runs on
+a clear share of the host's pages are boilerplate, and only the words between
+them are kept, so a passage that a few pages quote stays.
+
+Copies of an article share long runs too. So each frequent run is checked: it
+is boilerplate only if at least half of the pages that hold it do so outside a
+marked article. Where a page marks its article, its text is taken from there.
+
+A large host is sorted in shards. A run on a clear share of the host's pages is
+on such a share of some shard's pages; those found there are counted on all.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldledger.llm.graphs import free_unused_files
 from fieldledger.llm.words import Words, covered, hash_runs, hash_words, runs_inside, split_words
 from fieldledger.session import new_output_dir
 from fieldledger.sources.tables import read_table
@@ -96,20 +100,25 @@ def suffix_array(tokens: np.ndarray, page_of: np.ndarray) -> tuple[np.ndarray, n
     """Starts of all suffixes in sorted order, and how many tokens each shares with the one before it.
 
     Suffixes end with their page. They are ranked by their first 1, 2, 4, ...
-    tokens until all differ; the ranks of each length then give the shared
-    tokens of neighbours, the longest steps first.
+    tokens until all differ or end, each time only those that are still alike;
+    the ranks of each length then give the shared tokens of neighbours, the
+    longest steps first.
     """
     n = len(tokens)
     if not n:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     ends = np.searchsorted(page_of, page_of, side="right")
-    ranks = [np.unique(tokens, return_inverse=True)[1]]
-    length = 1
-    while length < (ends - np.arange(n)).max():
-        at = np.arange(n) + length
-        after = np.where(at < ends, ranks[-1][np.minimum(at, n - 1)] + 1, 0)
-        ranks.append(np.unique(ranks[-1] * (n + 1) + after, return_inverse=True)[1])
+    ranks, alike, after, length = [np.zeros(n, dtype=np.int64)], np.arange(n), np.unique(tokens, return_inverse=True)[1], 1
+    while len(alike):
+        keys, which, counts = np.unique(ranks[-1][alike] * (n + 1) + after, return_inverse=True, return_counts=True)
+        rank, before = keys // (n + 1), np.cumsum(counts) - counts
+        ranks.append(ranks[-1].copy())
+        ranks[-1][alike] = (rank + before - before[np.searchsorted(rank, rank)])[which]
+        alike = alike[(counts[which] > 1) & (alike + length <= ends[alike])]
+        at = alike + length
+        after = np.where(at < ends[alike], ranks[-1][np.minimum(at, n - 1)] + 1, 0)
         length *= 2
+    del ranks[0]
     order = np.argsort(ranks[-1], kind="stable")
     one, two, shared = order[:-1].copy(), order[1:].copy(), np.zeros(n, dtype=np.int64)
     for k in range(len(ranks) - 1, -1, -1):
@@ -144,13 +153,24 @@ def shared_runs(streams: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return run_names(hashes)[order[first]], np.bincount(np.searchsorted(groups, pairs[:, 0]), minlength=len(groups))
 
 
+def pages_with(streams: list[str], runs: np.ndarray) -> np.ndarray:
+    """For every run (sorted) and page whether the page holds it, as distinct numbers run * pages + page."""
+    words, hashes = page_words(streams)
+    at = runs_inside(words.bounds, LEAST_WORDS)
+    at = at[np.isin(run_names(hashes)[at], runs)]
+    return np.unique(np.searchsorted(runs, run_names(hashes)[at]) * len(streams) + words.text_of[at])
+
+
 def without_runs(streams: list[str], runs: np.ndarray) -> list[str]:
     """The pages' words outside the given runs."""
     words, hashes = page_words(streams)
     at = runs_inside(words.bounds, LEAST_WORDS)
     drop = covered(at[np.isin(run_names(hashes)[at], runs)], LEAST_WORDS, len(hashes))
-    kept = [np.flatnonzero(~drop[a:b]) + a for a, b in zip(words.bounds[:-1], words.bounds[1:])]
-    return [b" ".join(words.data[words.starts[k] : words.ends[k]].tobytes() for k in own).decode() for own in kept]
+    texts = list(streams)
+    for page in np.unique(words.text_of[drop]):
+        a, b = words.bounds[page : page + 2]
+        texts[page] = b" ".join(words.data[words.starts[k] : words.ends[k]].tobytes() for k in np.flatnonzero(~drop[a:b]) + a).decode()
+    return texts
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
@@ -165,42 +185,65 @@ def main_texts(pages: DataFrame) -> DataFrame:
     spark = pages.sparkSession
     host = F.coalesce(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1), F.lit(""))
 
+    kind = pages.schema["page_id"].dataType.simpleString()
+    pages = pages.select("page_id", "url", host.alias("host"), "html")
+
+    def stored(small: DataFrame, name: str) -> DataFrame:
+        """Its size tells Spark how to join it, and the shuffled pages behind it can go."""
+        path = new_output_dir(spark, name)
+        small.write.parquet(path)
+        free_unused_files(spark)
+        return spark.read.schema(small.schema).parquet(path)
+
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 article, other, _ = zip(*(page_blocks(p or "") for p in batch.column("html").to_pylist()), strict=True)
-                yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(c) for c in ("page_id", "url", "host")), pa.array(article, pa.string()), pa.array(map(" ".join, other), pa.string())],
-                    names=["page_id", "url", "host", "article", "rest"],
-                )
-
-    kind = pages.schema["page_id"].dataType.simpleString()
-    parsed = pages.select("page_id", "url", host.alias("host"), "html").mapInArrow(read, f"page_id {kind}, url string, host string, article string, rest string")
-    path = new_output_dir(spark, "page-blocks")
-    parsed.write.parquet(path)
-    parsed = spark.read.parquet(path)
-    marked = parsed.where("article is not null").select("page_id", "url", F.col("article").alias("text"))
-
-    # Unmarked pages of a host, in shards of bounded size.
-    open_ones = parsed.where("article is null").select("page_id", "url", "host", "rest", F.pmod(F.xxhash64("page_id", "url", "rest"), F.lit(1 << 30)).alias("deal"))
-    hosts = open_ones.groupBy("host").agg(F.count("*").alias("pages"), F.ceil(F.count("*") / PAGES).alias("shards"))
-    dealt = open_ones.join(hosts, "host").withColumn("shard", F.col("deal") % F.col("shards"))
-
-    def count(table: pa.Table) -> pa.Table:
-        runs, n = shared_runs(table.column("rest").to_pylist())
-        return pa.table({"host": pa.array([table.column("host")[0].as_py()] * len(runs), pa.string()), "run": runs, "n": n})
-
-    counted = dealt.groupBy("host", "shard").applyInArrow(count, "host string, run bigint, n bigint").groupBy("host", "run").agg(F.sum("n").alias("n"))
-    often = counted.join(hosts, "host").where((F.col("n") >= LEAST_PAGES) & (F.col("n") >= LEAST_SHARE * F.col("pages")))
-    # So few runs are that frequent that every shard of the host gets them all.
-    often = often.select("host", "run", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("shards") - 1)).alias("of_shard")).withColumnRenamed("host", "of_host")
-
-    def finish(table: pa.Table, found: pa.Table) -> pa.Table:
-        texts = without_runs(table.column("rest").to_pylist(), found.column("run").to_numpy())
-        return table.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
-
-    rest = dealt.groupBy("host", "shard").cogroup(often.groupBy("of_host", "of_shard")).applyInArrow(finish, f"page_id {kind}, url string, text string")
-    return marked.union(rest).select("page_id", "url", "text", F.char_length("text").cast("bigint").alias("n_chars"))
+                batch = batch.drop_columns(["html"])
+                yield batch.append_column("article", pa.array(article, pa.string())).append_column("rest", pa.array(map(" ".join, other), pa.string()))
+
+    # Runs on a clear share of a shard's pages, whose suffixes are sorted together.
+    hosts = stored(pages.groupBy("host").agg(F.count("*").alias("pages"), F.ceil(F.count("*") / PAGES).alias("shards")), "page-hosts")
+    parsed = pages.mapInArrow(read, f"page_id {kind}, url string, host string, article string, rest string")
+    shard = F.pmod(F.xxhash64("page_id", "url", "article", "rest"), F.col("shards"))
+    dealt = parsed.join(hosts, "host").select("host", "shards", "article", "rest", F.concat_ws("/", shard, "host").alias("shard"))
+
+    def search(table: pa.Table) -> pa.Table:
+        runs, n = shared_runs([t or "" for t in table.column("article").to_pylist()] + table.column("rest").to_pylist())
+        runs = runs[(n >= LEAST_SHARE * table.num_rows) & (n >= (LEAST_PAGES if table.column("shards")[0].as_py() == 1 else 1))]
+        return pa.table({"host": pa.array([table.column("host")[0].as_py()] * len(runs), pa.string()), "run": runs})
+
+    found = dealt.groupBy("shard").applyInArrow(search, "host string, run bigint")
+    found = stored(found.groupBy("host").agg(F.collect_set("run").alias("runs")), "page-runs")
+
+    def by_host(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray, pa.RecordBatch]]:
+        """Read pages of one host at a time, with the host's runs in order."""
+        for batch in read(batches):
+            host = batch.column("host").dictionary_encode()
+            for k, name in enumerate(host.dictionary.to_pylist()):
+                own = batch.take(np.flatnonzero(host.indices.to_numpy() == k))
+                yield name, np.sort(np.array(own.column("runs")[0].as_py() or [], dtype=np.int64)), own
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, runs, own in by_host(batches):
+            inside = pages_with([t or "" for t in own.column("article").to_pylist()], runs)
+            outside = pages_with(own.column("rest").to_pylist(), runs)
+            n, n_outside = (np.bincount(held // own.num_rows, minlength=len(runs)) for held in (np.union1d(inside, outside), outside))
+            yield pa.RecordBatch.from_pydict({"host": pa.array([name] * len(runs), pa.string()), "run": runs, "n": n, "outside": n_outside})
+
+    counted = pages.join(found, "host").mapInArrow(count, "host string, run bigint, n bigint, outside bigint")
+    counted = counted.groupBy("host", "run").agg(F.sum("n").alias("n"), F.sum("outside").alias("outside")).join(hosts, "host")
+    boilerplate = counted.where((F.col("n") >= LEAST_PAGES) & (F.col("n") >= LEAST_SHARE * F.col("pages")) & (2 * F.col("outside") >= F.col("n")))
+    boilerplate = stored(boilerplate.groupBy("host").agg(F.collect_list("run").alias("runs")), "page-boilerplate")
+
+    def finish(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, runs, own in by_host(batches):
+            texts = [rest if article is None else article for article, rest in zip(own.column("article").to_pylist(), own.column("rest").to_pylist(), strict=True)]
+            texts = without_runs(texts, runs) if len(runs) else texts
+            yield own.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+
+    texts = pages.join(boilerplate, "host", "left").mapInArrow(finish, f"page_id {kind}, url string, text string")
+    return texts.select("page_id", "url", "text", F.char_length("text").cast("bigint").alias("n_chars"))
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:

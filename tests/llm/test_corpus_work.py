@@ -200,6 +200,15 @@ def test_boilerplate_is_found_over_all_shards_of_a_host(spark, monkeypatch):
     assert sum("quoted words that only two" in t for t in got.values()) == 2
 
 
+def test_boilerplate_goes_from_marked_articles_and_copied_articles_stay(spark):
+    # Made-up pages: a line in some articles and, on most pages, outside them; and an article that half of the pages copy.
+    line, copied = "<p>write to us at any time</p>", "<p>the same report stands on many of these pages</p>"
+    article = lambda k: f"<article><p>own{k} text{k}</p>{line if k < 4 else ''}{copied if k % 2 else ''}</article>"
+    rows = [(k, f"http://h/{k}", article(k) + (line if k > 2 else "")) for k in range(12)]
+    got = {r.page_id: r.text for r in main_texts(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert got == {k: f"own{k} text{k}" + (" the same report stands on many of these pages" if k % 2 else "") for k in range(12)}
+
+
 def test_pages_keep_their_articles_without_the_mark(spark, small):
     pages = spark.read.parquet(f"{small}/pages.parquet")
     words = lambda df: {r.page_id: collections.Counter(r.text.split()) for r in df.collect()}
