@@ -57,6 +57,21 @@ def test_word_model_blocks_need_little_memory():
     assert most < 80 * len(block.before)
 
 
+@pytest.mark.parametrize("bits", perplexity.KEY_BITS.values())
+def test_word_model_buckets_share_the_keys_evenly(bits):
+    for buckets in (1, 10, 128, 500, 70000):
+        sizes = np.diff(perplexity.bucket_edges(buckets, bits).astype(np.int64))
+        assert sizes.sum() == 2**bits and sizes.max() - sizes.min() <= 1
+
+
+def test_word_model_scores_do_not_depend_on_the_number_of_blocks(documents, monkeypatch):
+    docs = documents({k: f"one two three word{k} word{k % 7}" for k in range(60)})
+    scores = lambda: {r.doc_id: (r.n_known, r.train_tokens, round(r.base_score, 9)) for r in score_texts(docs, F.col("doc_id") % 5 != 0).collect()}
+    few = scores()
+    monkeypatch.setattr(perplexity, "LEAST_BLOCKS", 300)
+    assert scores() == few
+
+
 def test_word_model_counts_keys_like_a_counter():
     deal = np.random.default_rng(4)
     for keys in (deal.integers(0, 2**48, 3000)[deal.integers(0, 3000, 9000)], np.full(5, 7), np.array([2**56 - 1, 0, 0], dtype=np.uint64)):
